@@ -39,7 +39,7 @@ def group_pair_lift(t: Tables) -> DataFrame:
     masks = members.groupBy("transaction_id").agg(
         *[
             F.bit_or(
-                F.when(F.floor(F.col("__i") / WORD_BITS) == w, F.shiftleft(F.lit(1).cast("long"), F.col("__i") % WORD_BITS))
+                F.when(F.floor(F.col("__i") / WORD_BITS) == w, F.expr(f"shiftleft(1L, __i % {WORD_BITS})"))
                 .otherwise(F.lit(0).cast("long"))
             ).alias(f"__m{w}")
             for w in range(words)
