@@ -21,7 +21,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LAST_DAY = F.lit("9999-12-31").cast("date")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
@@ -81,7 +80,7 @@ def global_rank(
 
 
 def _day(ts: Column) -> Column:
-    return F.coalesce(F.to_date(ts), _LAST_DAY)
+    return F.coalesce(F.to_date(ts), F.lit("9999-12-31").cast("date"))
 
 
 def number_within(df: DataFrame, keys: list[str], ts: str, tie: str, out: str = "rn") -> DataFrame:

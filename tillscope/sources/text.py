@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tillscope.sources.schemas import LOAD_ORDER, schemas
 
 DAY_FIRST = "d.M.yyyy H:mm:ss"
+# Exports write NULL as this marker, so that an empty text value survives the round trip.
+NULL_MARKER = "\\N"
+EXPORT_TIMESTAMPS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DAY_FIRST_TABLES = {"transactions", "analysis_date"}
 
 
@@ -73,16 +76,18 @@ def append_rows(rows: DataFrame, target: str) -> DataFrame:
 
 
 def write_delimited(df: DataFrame, folder: str, delimiter: str = "\t") -> None:
-    """Write ``df`` as delimited files with a header row, values unchanged."""
+    """Write ``df`` as delimited files with a header row, values unchanged; NULL is ``\\N``."""
     (
         df.write.mode("overwrite")
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", '""')
         .option("header", True)
         .option("sep", delimiter)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        .option("timestampNTZFormat", EXPORT_TIMESTAMPS)
         .csv(folder)
     )
 
@@ -90,17 +95,17 @@ def write_delimited(df: DataFrame, folder: str, delimiter: str = "\t") -> None:
 def export_table(df: DataFrame, table: str, folder: str, delimiter: str = "\t") -> DataFrame:
     """Export one table and return the folder read back with the declared schema."""
     write_delimited(df, folder, delimiter)
-    spark = df.sparkSession
-    reader = _reader(spark, delimiter).schema(schemas()[table]).option(
-        "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS"
-    )
-    return reader.csv(folder)
+    return read_exported(df.sparkSession, table, folder, delimiter)
 
 
 def read_exported(spark: SparkSession, table: str, folder: str, delimiter: str = "\t") -> DataFrame:
     """Read back a folder written by :func:`export_table`."""
-    reader = _reader(spark, delimiter).schema(schemas()[table]).option(
-        "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    reader = (
+        _reader(spark, delimiter)
+        .schema(schemas()[table])
+        .option("timestampNTZFormat", EXPORT_TIMESTAMPS)
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
     )
     return reader.csv(folder)
 
