@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
+from tillscope.sources.tables import shared_folder
+
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the session's checkpoint folder and continue from the written copy.
+    """Write ``df`` once as Parquet under the shared checkpoint folder and continue from the copy.
 
     Reports whose inputs feed many branches would otherwise recompute (and
-    re-plan) the whole input in each branch.  The checkpoint folder is the
-    cluster's shared ``spark.checkpoint.dir``, so the copy survives the loss
-    of an executor.
+    re-plan) the whole input in each branch.  The copy lives in the cluster's
+    shared ``spark.checkpoint.dir``, so it survives the loss of an executor,
+    and later scans of it read only the columns they need.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/tillscope-materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

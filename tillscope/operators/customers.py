@@ -13,11 +13,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.functions.materialize import materialize
 from tillscope.functions.ordering import global_rank, number_within
 from tillscope.functions.time import days_between
 from tillscope.sources.tables import Tables, analysis_instant, ntz
 
 
+# Type of an exact mean of money values, as SQL AVG gives it.
+MEAN_MONEY = "decimal(22,17)"
+
+
 def owned_cards(t: Tables) -> DataFrame:
     """Cards whose owner exists: (customer_card_id, customer_id)."""
     customers = t.personal_information.select("customer_id")
@@ -37,12 +42,23 @@ def customer_cards(t: Tables) -> DataFrame:
 
 
 def customer_activity(t: Tables) -> DataFrame:
-    """One aggregate per customer with transactions: receipts, exact mean total, first and last visit."""
-    return customer_transactions(t).groupBy("customer_id").agg(
-        F.count_distinct("transaction_id").alias("transaction_count"),
-        F.avg("transaction_summ").alias("average_check_exact"),
-        F.min("transaction_datetime").alias("first_visit"),
-        F.max("transaction_datetime").alias("last_visit"),
+    """One aggregate per customer with transactions: receipts, exact mean total, first and last visit.
+
+    Rows are first reduced per (customer, transaction id), so counting distinct
+    receipts needs no second copy of the rows.  The mean is Σ total / Σ rows in
+    decimal, every row counted, as SQL ``AVG`` does.
+    """
+    per_receipt = customer_transactions(t).groupBy("customer_id", "transaction_id").agg(
+        F.sum("transaction_summ").alias("__sum"),
+        F.count(F.lit(1)).alias("__rows"),
+        F.min("transaction_datetime").alias("__first"),
+        F.max("transaction_datetime").alias("__last"),
+    )
+    return per_receipt.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        (F.sum("__sum") / F.sum("__rows")).cast(MEAN_MONEY).alias("average_check_exact"),
+        F.min("__first").alias("first_visit"),
+        F.max("__last").alias("last_visit"),
     )
 
 
@@ -188,7 +204,7 @@ def _segment_lookup(t: Tables, labels: DataFrame) -> DataFrame:
 def customer_metrics(t: Tables, at: dt.datetime | None = None) -> DataFrame:
     """Every per-customer metric and label, one row per customer of personal_information."""
     at = at or analysis_instant(t)
-    activity = customer_activity(t)
+    activity = materialize(customer_activity(t))
     base = _with_frequency(_all_customers_activity(t, activity))
     base = base.withColumn("customer_inactive_period", _inactive(at))
     base = base.withColumn("customer_churn_rate", _churn_rate())

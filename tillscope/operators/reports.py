@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.money import rate
+from tillscope.functions.ordering import join_null_safe
 from tillscope.functions.time import month_start
 from tillscope.operators import customers as C
 from tillscope.operators.groups import GroupInputs, group_metrics, ranked_groups
@@ -56,13 +57,29 @@ def group_sales_monthly(t: Tables) -> DataFrame:
     )
     tx = tx.join(t.cards.select("customer_card_id", "customer_id"), "customer_card_id", "left")
     lines = t.checks.join(tx, "transaction_id").join(t.skus.select("sku_id", "group_id"), "sku_id", "left")
-    return lines.groupBy("group_id", "month").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("transaction_id").alias("receipts"),
-        F.count_distinct("customer_id").alias("customers"),
-        _sum("sku_summ").alias("gross"),
-        _sum("sku_summ_paid").alias("paid"),
-        F.count(F.when(F.col("sku_discount") != 0, F.lit(1))).alias("discounted_lines"),
+    # Reduce lines to (group, month, receipt) first: a receipt has one card, so one customer.
+    per_receipt = lines.groupBy("group_id", "month", "transaction_id").agg(
+        F.first("customer_id", ignorenulls=True).alias("customer_id"),
+        F.count(F.lit(1)).alias("__lines"),
+        F.sum("sku_summ").alias("__gross"),
+        F.sum("sku_summ_paid").alias("__paid"),
+        F.count(F.when(F.col("sku_discount") != 0, F.lit(1))).alias("__discounted"),
+    )
+    sums = per_receipt.groupBy("group_id", "month").agg(
+        F.sum("__lines").alias("lines"),
+        F.count(F.lit(1)).alias("receipts"),
+        _sum("__gross").alias("gross"),
+        _sum("__paid").alias("paid"),
+        F.sum("__discounted").alias("discounted_lines"),
+    )
+    buyers = (
+        per_receipt.where(F.col("customer_id").isNotNull())
+        .select("group_id", "month", "customer_id").distinct()
+        .groupBy("group_id", "month").agg(F.count(F.lit(1)).alias("customers"))
+    )
+    return join_null_safe(sums, buyers, ["group_id", "month"], "left").select(
+        "group_id", "month", "lines", "receipts",
+        F.coalesce("customers", F.lit(0)).cast("long").alias("customers"), "gross", "paid", "discounted_lines",
     )
 
 
