@@ -9,7 +9,7 @@ from tillscope.plans import jobs
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "tillscope", "operators")
 NAMES = sorted(n[:-4] for n in os.listdir(SQL_DIR) if n.endswith(".sql"))
-JOB = {name: getattr(jobs, name, None) or getattr(jobs, f"{name}_job", None) for name in NAMES}
+JOB = {name: getattr(jobs, f"{name}_job", None) or getattr(jobs, name, None) for name in NAMES}
 
 
 @pytest.fixture(scope="module")

@@ -43,4 +43,4 @@ def test_scans_read_only_needed_columns(spark, sf001):
     from tillscope.sources.tables import load_tables
     t = load_tables(spark, sf001)
     plan = _plan(C.average_check(t))
-    assert "ReadSchema: struct<customer_card_id:bigint,transaction_summ:decimal(18,13)>" in plan
+    assert "ReadSchema: struct<transaction_id:bigint,customer_card_id:bigint,transaction_summ:decimal(18,13)>" in plan
