@@ -163,6 +163,23 @@ def segment_summary(report: DataFrame) -> DataFrame:
     )
 
 
+def segment_store_mix(report: DataFrame) -> DataFrame:
+    """Customers per primary store and segment id of a customer report, with each segment's share of the store.
+
+    Customers without a primary store (no receipts) are left out; a NULL
+    segment id is a value of its own.
+    """
+    placed = report.where(F.col("customer_primary_store").isNotNull())
+    counts = placed.groupBy("customer_primary_store", "customer_segment").agg(F.count(F.lit(1)).alias("customers"))
+    totals = placed.groupBy("customer_primary_store").agg(F.count(F.lit(1)).alias("__store_customers"))
+    return counts.join(totals, "customer_primary_store").select(
+        "customer_primary_store",
+        "customer_segment",
+        "customers",
+        (F.col("customers") / F.col("__store_customers")).alias("store_share"),
+    )
+
+
 def segment_migration(t: Tables, lookback_days: int = 90, at: dt.datetime | None = None) -> DataFrame:
     """Customers per (segment before, segment after), before = the report as of ``lookback_days`` earlier."""
     at = at or analysis_instant(t)

@@ -379,6 +379,11 @@ def segment_summary(spark: SparkSession, path: str) -> DataFrame:
     return R.segment_summary(C.customers(_tables(spark, path)))
 
 
+def segment_store_mix(spark: SparkSession, path: str) -> DataFrame:
+    """Customers per primary store and segment, for store-level campaign planning."""
+    return R.segment_store_mix(C.customers(_tables(spark, path)))
+
+
 def store_performance_monthly(spark: SparkSession, path: str) -> DataFrame:
     return R.store_performance_monthly(_tables(spark, path))
 
