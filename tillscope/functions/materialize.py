@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
+import threading
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.sources.tables import shared_folder
 
+_scopes = threading.local()
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and continue from the copy.
@@ -15,9 +19,36 @@ def materialize(df: DataFrame) -> DataFrame:
     Reports whose inputs feed many branches would otherwise recompute (and
     re-plan) the whole input in each branch.  The copy lives in the cluster's
     shared ``spark.checkpoint.dir``, so it survives the loss of an executor,
-    and later scans of it read only the columns they need.
+    and later scans of it read only the columns they need.  Inside
+    :func:`scratch_scope` the copy is removed when the scope ends.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/tillscope-materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    stack = getattr(_scopes, "stack", None)
+    if stack:
+        stack[-1].append(path)
     return spark.read.parquet(path)
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession):
+    """Remove, on exit, the copies that :func:`materialize` wrote inside this block.
+
+    Use it around a job that writes its result, once the result no longer
+    reads the copies.
+    """
+    stack = getattr(_scopes, "stack", None)
+    if stack is None:
+        stack = _scopes.stack = []
+    made: list[str] = []
+    stack.append(made)
+    try:
+        yield made
+    finally:
+        stack.pop()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.functions.materialize import scratch_scope
 from tillscope.operators import approx, baskets, customers as C, groups as G, history as H, models, offers as O
 from tillscope.operators import reports as R, validation as V
 from tillscope.plans.appending import ReceiptStore, validated_append as _validated_append
@@ -43,8 +45,14 @@ def _tag(path: str) -> str:
     return os.path.basename(os.path.normpath(path)) or "tables"
 
 
-def _publish(spark: SparkSession, path: str, name: str, df: DataFrame) -> DataFrame:
-    return storage.write_table(df, storage.output_folder(spark, _tag(path), name))
+def _publish(spark: SparkSession, path: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Build a report, write it as a table and return it read back.
+
+    Inputs the report materialized on the way are removed once the table is
+    written, since the returned table no longer reads them.
+    """
+    with scratch_scope(spark):
+        return storage.write_table(build(), storage.output_folder(spark, _tag(path), name))
 
 
 # --- loading and validation ------------------------------------------------------
@@ -114,7 +122,7 @@ def check_stores(spark: SparkSession, path: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, path: str) -> DataFrame:
     """Every violation, written as the quarantine table."""
-    return _publish(spark, path, "quarantine", V.validation_report(_tables(spark, path)))
+    return _publish(spark, path, "quarantine", lambda: V.validation_report(_tables(spark, path)))
 
 
 def parse_incoming_transactions(spark: SparkSession, path: str) -> DataFrame:
@@ -147,7 +155,7 @@ def export_dataset(spark: SparkSession, path: str, delimiter: str = "\t") -> Dat
 
 def customers_report(spark: SparkSession, path: str) -> DataFrame:
     """The customer report, written as a table."""
-    return _publish(spark, path, "customers", C.customers(_tables(spark, path)))
+    return _publish(spark, path, "customers", lambda: C.customers(_tables(spark, path)))
 
 
 def customer_cards(spark: SparkSession, path: str) -> DataFrame:
@@ -263,14 +271,16 @@ def ranked_groups(spark: SparkSession, path: str) -> DataFrame:
 
 def groups_report_by_period(spark: SparkSession, path: str) -> DataFrame:
     """Group report with margin over the period before the analysis date, written as a table."""
-    report = G.groups_report(_tables(spark, path), mode=1, interval=GROUPS_INTERVAL)
-    return _publish(spark, path, "groups_by_period", report)
+    return _publish(
+        spark, path, "groups_by_period", lambda: G.groups_report(_tables(spark, path), mode=1, interval=GROUPS_INTERVAL)
+    )
 
 
 def groups_report_by_recent(spark: SparkSession, path: str) -> DataFrame:
     """Group report with margin over the newest history rows of all customers, written as a table."""
-    report = G.groups_report(_tables(spark, path), mode=2, n=GROUPS_RECENT_ROWS)
-    return _publish(spark, path, "groups_by_recent", report)
+    return _publish(
+        spark, path, "groups_by_recent", lambda: G.groups_report(_tables(spark, path), mode=2, n=GROUPS_RECENT_ROWS)
+    )
 
 
 def groups_report_recent_per_customer(spark: SparkSession, path: str) -> DataFrame:
@@ -365,14 +375,14 @@ def personal_offers(t: Tables) -> DataFrame:
 
 def personal_offers_campaign(spark: SparkSession, path: str) -> DataFrame:
     """All standard offers in one table, written as the campaign table."""
-    return _publish(spark, path, "offers_campaign", personal_offers(_tables(spark, path)))
+    return _publish(spark, path, "offers_campaign", lambda: personal_offers(_tables(spark, path)))
 
 
 # --- reports -----------------------------------------------------------------------
 
 
 def customer_profile(spark: SparkSession, path: str) -> DataFrame:
-    return _publish(spark, path, "customer_profile", R.customer_profile(_tables(spark, path)))
+    return _publish(spark, path, "customer_profile", lambda: R.customer_profile(_tables(spark, path)))
 
 
 def segment_summary(spark: SparkSession, path: str) -> DataFrame:
