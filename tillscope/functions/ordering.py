@@ -83,20 +83,40 @@ def _day(ts: Column) -> Column:
     return F.coalesce(F.to_date(ts), F.lit("9999-12-31").cast("date"))
 
 
+def _split_by_day(df: DataFrame, keys: list[str], day: Column) -> tuple[DataFrame, list[str]]:
+    """Add a day column and null-free key codes, and hash-partition once on (key codes, day).
+
+    Each nullable key becomes (value or 0, is-NULL), so later equi-joins on the
+    codes match NULL to NULL and keep the partitioning; the window, the
+    per-day aggregate and the join back then need no further shuffle of the rows.
+    """
+    codes = []
+    out = df.withColumn("__day", day)
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        out = out.withColumn(f"__k{i}", F.coalesce(F.col(k), F.lit(0).cast(dtype))).withColumn(
+            f"__n{i}", F.col(k).isNull()
+        )
+        codes += [f"__k{i}", f"__n{i}"]
+    return out.repartition(*codes, "__day"), codes
+
+
 def number_within(df: DataFrame, keys: list[str], ts: str, tie: str, out: str = "rn") -> DataFrame:
     """Add ``out``: position of each row within its key, newest ``ts`` first.
 
     NULL timestamps come first; ties are broken by ``tie`` descending.  Equal
     to ``row_number() OVER (PARTITION BY keys ORDER BY ts DESC NULLS FIRST, tie DESC)``.
     """
-    d = df.withColumn("__day", _day(F.col(ts)))
-    w = Window.partitionBy(*keys, "__day").orderBy(F.col(ts).desc_nulls_first(), F.col(tie).desc())
+    d, codes = _split_by_day(df, keys, _day(F.col(ts)))
+    w = Window.partitionBy(*codes, "__day").orderBy(F.col(ts).desc_nulls_first(), F.col(tie).desc())
     local = d.withColumn("__local", F.row_number().over(w))
-    per_day = d.groupBy(*keys, "__day").agg(F.count(F.lit(1)).alias("__cnt"))
-    before = Window.partitionBy(*keys).orderBy(F.col("__day").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(*keys, "__day", F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__off"))
-    joined = join_null_safe(local, offsets, [*keys, "__day"])
-    return joined.withColumn(out, (F.col("__local") + F.col("__off")).cast("long")).drop("__day", "__local", "__off")
+    per_day = d.groupBy(*codes, "__day").agg(F.count(F.lit(1)).alias("__cnt"))
+    before = Window.partitionBy(*codes).orderBy(F.col("__day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(*codes, "__day", F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__off"))
+    joined = local.join(offsets, [*codes, "__day"])
+    return joined.withColumn(out, (F.col("__local") + F.col("__off")).cast("long")).drop(
+        "__day", "__local", "__off", *codes
+    )
 
 
 def previous_within(
@@ -108,23 +128,23 @@ def previous_within(
     so the row "just before" is the next later one.  Equal to ``lag(c) OVER
     (PARTITION BY keys ORDER BY ts DESC NULLS FIRST, tie DESC)``.
     """
-    d = df.withColumn("__day", _day(F.col(ts)))
-    w = Window.partitionBy(*keys, "__day").orderBy(F.col(ts).desc_nulls_first(), F.col(tie).desc())
+    d, codes = _split_by_day(df, keys, _day(F.col(ts)))
+    w = Window.partitionBy(*codes, "__day").orderBy(F.col(ts).desc_nulls_first(), F.col(tie).desc())
     local = d.withColumn("__local", F.row_number().over(w))
     for c in cols:
         local = local.withColumn(f"__lag_{c}", F.lag(c).over(w))
-    last = d.groupBy(*keys, "__day").agg(
+    last = d.groupBy(*codes, "__day").agg(
         F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(F.col(ts), F.col(tie))).alias("__last")
     )
-    prev_day = Window.partitionBy(*keys).orderBy(F.col("__day").desc())
-    carry = last.select(*keys, "__day", F.lag("__last").over(prev_day).alias("__carry"))
-    joined = join_null_safe(local, carry, [*keys, "__day"], "left")
+    prev_day = Window.partitionBy(*codes).orderBy(F.col("__day").desc())
+    carry = last.select(*codes, "__day", F.lag("__last").over(prev_day).alias("__carry"))
+    joined = local.join(carry, [*codes, "__day"], "left")
     for c in cols:
         joined = joined.withColumn(
             prefix + c,
             F.when(F.col("__local") == 1, F.col(f"__carry.{c}")).otherwise(F.col(f"__lag_{c}")),
         )
-    return joined.drop("__day", "__local", "__carry", *[f"__lag_{c}" for c in cols])
+    return joined.drop("__day", "__local", "__carry", *codes, *[f"__lag_{c}" for c in cols])
 
 
 def running_count_within(df: DataFrame, keys: list[str], ts: str) -> DataFrame:
@@ -133,18 +153,16 @@ def running_count_within(df: DataFrame, keys: list[str], ts: str) -> DataFrame:
     ``rows_at`` counts the key's rows at exactly ``ts`` and ``rows_upto`` its
     rows at or before ``ts``.
     """
-    d = (
-        df.where(F.col(ts).isNotNull())
-        .groupBy(*keys, ts)
-        .agg(F.count(F.lit(1)).alias("rows_at"))
-        .withColumn("__day", F.to_date(ts))
+    d, codes = _split_by_day(df.where(F.col(ts).isNotNull()), keys, F.to_date(ts))
+    at = d.groupBy(*codes, "__day", ts).agg(
+        *[F.first(k).alias(k) for k in keys], F.count(F.lit(1)).alias("rows_at")
     )
-    w = Window.partitionBy(*keys, "__day").orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = d.withColumn("__local", F.sum("rows_at").over(w))
-    per_day = d.groupBy(*keys, "__day").agg(F.sum("rows_at").alias("__dn"))
-    before = Window.partitionBy(*keys).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(*keys, "__day", F.coalesce(F.sum("__dn").over(before), F.lit(0)).alias("__off"))
-    joined = join_null_safe(local, offsets, [*keys, "__day"])
+    w = Window.partitionBy(*codes, "__day").orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = at.withColumn("__local", F.sum("rows_at").over(w))
+    per_day = at.groupBy(*codes, "__day").agg(F.sum("rows_at").alias("__dn"))
+    before = Window.partitionBy(*codes).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(*codes, "__day", F.coalesce(F.sum("__dn").over(before), F.lit(0)).alias("__off"))
+    joined = local.join(offsets, [*codes, "__day"])
     return joined.select(
         *keys, ts, "rows_at", (F.col("__local") + F.col("__off")).cast("long").alias("rows_upto")
     )
