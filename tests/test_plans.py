@@ -31,7 +31,7 @@ def test_newest_rows_use_a_distributed_top_n(shop):
 
 def test_last_three_transactions_limit_before_the_shuffle(shop):
     plan = _plan(C.primary_store(shop))
-    assert "WindowGroupLimit" in plan
+    assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
 def test_customer_windows_are_split_by_day(shop):
