@@ -160,12 +160,38 @@ def _metrics_exact(t: Tables, g: GroupInputs) -> DataFrame:
 
 
 def _metrics_plan(t: Tables, g: GroupInputs) -> DataFrame:
+    """All pair metrics in one pass over the pair statistics: churn and affinity inline,
+    window counts and stability joined by key."""
     stats = g.stats.where(F.col("group_id").isNotNull())
-    affinity = group_affinity(t, g).drop("group_purchase_count")
-    churn = group_churn(t, g).where(F.col("group_id").isNotNull())
-    stability = group_stability(t, g)
-    m = stats.join(affinity, ["customer_id", "group_id"], "left")
-    m = m.join(churn, ["customer_id", "group_id"], "left").join(stability, ["customer_id", "group_id"], "left")
+    counts = running_count_within(g.history, ["customer_id"], "transaction_datetime")
+    upto_last = counts.select(
+        "customer_id", F.col("transaction_datetime").alias("last_group_purchase_date"), F.col("rows_upto").alias("__hi")
+    )
+    before_first = counts.select(
+        "customer_id",
+        F.col("transaction_datetime").alias("first_group_purchase_date"),
+        (F.col("rows_upto") - F.col("rows_at")).alias("__lo"),
+    )
+    intervals = purchase_intervals(t, g).where(F.col("group_id").isNotNull() & F.col("date_difference").isNotNull())
+    freq = stats.select("customer_id", "group_id", F.col("group_frequency").alias("__f"))
+    deviation = F.try_divide(F.abs(F.col("date_difference") - F.col("__f")), F.col("__f"))
+    dev = intervals.join(freq, ["customer_id", "group_id"]).groupBy("customer_id", "group_id").agg(
+        F.avg(deviation).alias("__dev")
+    )
+    m = (
+        stats.join(upto_last, ["customer_id", "last_group_purchase_date"], "left")
+        .join(before_first, ["customer_id", "first_group_purchase_date"], "left")
+        .join(dev, ["customer_id", "group_id"], "left")
+    )
+    total = F.coalesce((F.col("__hi") - F.col("__lo")).cast("double"), F.lit(0.0))
+    m = m.select(
+        "*",
+        F.try_divide(F.col("group_purchase_count").cast("double"), F.nullif(total, F.lit(0.0))).alias("group_affinity_index"),
+        F.try_divide(days_between(F.col("last_group_purchase_date"), ntz(g.at)), F.col("group_frequency")).alias(
+            "group_churn_rate"
+        ),
+        F.coalesce("__dev", F.lit(1.0)).alias("group_stability_index"),
+    )
     return m.select(
         "customer_id",
         "group_id",
