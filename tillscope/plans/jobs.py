@@ -55,6 +55,15 @@ def _publish(spark: SparkSession, path: str, name: str, build: Callable[[], Data
         return storage.write_table(build(), storage.output_folder(spark, _tag(path), name))
 
 
+def _kept(spark: SparkSession, path: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Build a result whose inputs were materialized, write it and remove those inputs.
+
+    The result is returned read back from ``<output>/results/<name>``.
+    """
+    with scratch_scope(spark):
+        return storage.write_table(build(), storage.output_folder(spark, _tag(path), "results", name))
+
+
 # --- loading and validation ------------------------------------------------------
 
 
@@ -199,7 +208,7 @@ def churn_segment(spark: SparkSession, path: str) -> DataFrame:
 
 
 def customer_segment(spark: SparkSession, path: str) -> DataFrame:
-    return C.customer_segment(_tables(spark, path))
+    return _kept(spark, path, "customer_segment", lambda: C.customer_segment(_tables(spark, path)))
 
 
 def store_share(spark: SparkSession, path: str) -> DataFrame:
@@ -238,35 +247,35 @@ def periods(spark: SparkSession, path: str) -> DataFrame:
 
 
 def group_period_activity(spark: SparkSession, path: str) -> DataFrame:
-    return G.group_period_activity(_tables(spark, path))
+    return _kept(spark, path, "group_period_activity", lambda: G.group_period_activity(_tables(spark, path)))
 
 
 def group_affinity(spark: SparkSession, path: str) -> DataFrame:
-    return G.group_affinity(_tables(spark, path))
+    return _kept(spark, path, "group_affinity", lambda: G.group_affinity(_tables(spark, path)))
 
 
 def group_churn(spark: SparkSession, path: str) -> DataFrame:
-    return G.group_churn(_tables(spark, path))
+    return _kept(spark, path, "group_churn", lambda: G.group_churn(_tables(spark, path)))
 
 
 def purchase_intervals(spark: SparkSession, path: str) -> DataFrame:
-    return G.purchase_intervals(_tables(spark, path))
+    return _kept(spark, path, "purchase_intervals", lambda: G.purchase_intervals(_tables(spark, path)))
 
 
 def group_stability(spark: SparkSession, path: str) -> DataFrame:
-    return G.group_stability(_tables(spark, path))
+    return _kept(spark, path, "group_stability", lambda: G.group_stability(_tables(spark, path)))
 
 
 def group_metrics(spark: SparkSession, path: str) -> DataFrame:
-    return G.group_metrics(_tables(spark, path))
+    return _kept(spark, path, "group_metrics", lambda: G.group_metrics(_tables(spark, path)))
 
 
 def line_average_discount(spark: SparkSession, path: str) -> DataFrame:
-    return G.line_average_discount(_tables(spark, path))
+    return _kept(spark, path, "line_average_discount", lambda: G.line_average_discount(_tables(spark, path)))
 
 
 def ranked_groups(spark: SparkSession, path: str) -> DataFrame:
-    return G.ranked_groups(_tables(spark, path))
+    return _kept(spark, path, "ranked_groups", lambda: G.ranked_groups(_tables(spark, path)))
 
 
 def groups_report_by_period(spark: SparkSession, path: str) -> DataFrame:
@@ -284,68 +293,94 @@ def groups_report_by_recent(spark: SparkSession, path: str) -> DataFrame:
 
 
 def groups_report_recent_per_customer(spark: SparkSession, path: str) -> DataFrame:
-    return G.groups_report(_tables(spark, path), mode=2, n=GROUPS_RECENT_ROWS, scope="customer")
+    return _kept(
+        spark, path, "groups_report_recent_per_customer", lambda: G.groups_report(_tables(spark, path), mode=2, n=GROUPS_RECENT_ROWS, scope="customer")
+    )
 
 
 # --- offers ------------------------------------------------------------------------
 
 
 def reward_group(spark: SparkSession, path: str) -> DataFrame:
-    return O.reward_group(_tables(spark, path), **REWARD)
+    return _kept(spark, path, "reward_group", lambda: O.reward_group(_tables(spark, path), **REWARD))
 
 
 def reward_group_by_profit(spark: SparkSession, path: str) -> DataFrame:
-    return O.reward_group(_tables(spark, path), **REWARD, margin="profit")
+    return _kept(
+        spark, path, "reward_group_by_profit", lambda: O.reward_group(_tables(spark, path), **REWARD, margin="profit")
+    )
 
 
 def check_target_by_period(spark: SparkSession, path: str) -> DataFrame:
-    return O.check_target_by_period(_tables(spark, path), OFFER_PERIOD, OFFER_FACTOR)
+    return _kept(
+        spark, path, "check_target_by_period", lambda: O.check_target_by_period(_tables(spark, path), OFFER_PERIOD, OFFER_FACTOR)
+    )
 
 
 def check_target_by_recent(spark: SparkSession, path: str) -> DataFrame:
-    return O.check_target_by_recent(_tables(spark, path), OFFER_RECENT_ROWS, OFFER_FACTOR)
+    return _kept(
+        spark, path, "check_target_by_recent", lambda: O.check_target_by_recent(_tables(spark, path), OFFER_RECENT_ROWS, OFFER_FACTOR)
+    )
 
 
 def check_target_in_period(spark: SparkSession, path: str) -> DataFrame:
     start, end = O.parse_period(OFFER_PERIOD)
-    return O.check_target_in_period(_tables(spark, path), start, end, OFFER_FACTOR)
+    return _kept(
+        spark, path, "check_target_in_period", lambda: O.check_target_in_period(_tables(spark, path), start, end, OFFER_FACTOR)
+    )
 
 
 def check_target_recent_per_customer(spark: SparkSession, path: str) -> DataFrame:
-    return O.check_target_by_recent(_tables(spark, path), OFFER_RECENT_ROWS, OFFER_FACTOR, scope="customer")
+    return _kept(
+        spark, path, "check_target_recent_per_customer", lambda: O.check_target_by_recent(_tables(spark, path), OFFER_RECENT_ROWS, OFFER_FACTOR, scope="customer")
+    )
 
 
 def check_offer_by_period(spark: SparkSession, path: str) -> DataFrame:
-    return O.check_offer_by_period(_tables(spark, path), 1, OFFER_PERIOD, OFFER_FACTOR, **REWARD)
+    return _kept(
+        spark, path, "check_offer_by_period", lambda: O.check_offer_by_period(_tables(spark, path), 1, OFFER_PERIOD, OFFER_FACTOR, **REWARD)
+    )
 
 
 def check_offer_by_recent(spark: SparkSession, path: str) -> DataFrame:
-    return O.check_offer_by_recent(_tables(spark, path), 2, OFFER_RECENT_ROWS, OFFER_FACTOR, **REWARD)
+    return _kept(
+        spark, path, "check_offer_by_recent", lambda: O.check_offer_by_recent(_tables(spark, path), 2, OFFER_RECENT_ROWS, OFFER_FACTOR, **REWARD)
+    )
 
 
 def cross_sell_primary_store(spark: SparkSession, path: str) -> DataFrame:
-    return O.cross_sell_primary_store(_tables(spark, path), **CROSS_SELL_PRIMARY)
+    return _kept(
+        spark, path, "cross_sell_primary_store", lambda: O.cross_sell_primary_store(_tables(spark, path), **CROSS_SELL_PRIMARY)
+    )
 
 
 def cross_sell_per_customer(spark: SparkSession, path: str) -> DataFrame:
-    return O.cross_sell_primary_store(_tables(spark, path), **CROSS_SELL_PRIMARY, scope="customer")
+    return _kept(
+        spark, path, "cross_sell_per_customer", lambda: O.cross_sell_primary_store(_tables(spark, path), **CROSS_SELL_PRIMARY, scope="customer")
+    )
 
 
 def cross_sell_best_sku(spark: SparkSession, path: str) -> DataFrame:
-    return O.cross_sell_primary_store(_tables(spark, path), **CROSS_SELL_PRIMARY, best_sku_only=True)
+    return _kept(
+        spark, path, "cross_sell_best_sku", lambda: O.cross_sell_primary_store(_tables(spark, path), **CROSS_SELL_PRIMARY, best_sku_only=True)
+    )
 
 
 def cross_sell_any_store(spark: SparkSession, path: str) -> DataFrame:
-    return O.cross_sell_any_store(_tables(spark, path), **CROSS_SELL_ANY)
+    return _kept(
+        spark, path, "cross_sell_any_store", lambda: O.cross_sell_any_store(_tables(spark, path), **CROSS_SELL_ANY)
+    )
 
 
 def cross_sell_candidate_groups(spark: SparkSession, path: str) -> DataFrame:
     a = CROSS_SELL_ANY
-    return O.cross_sell_candidate_groups(_tables(spark, path), a["count_groups"], a["max_churn"], a["min_stability"])
+    return _kept(
+        spark, path, "cross_sell_candidate_groups", lambda: O.cross_sell_candidate_groups(_tables(spark, path), a["count_groups"], a["max_churn"], a["min_stability"])
+    )
 
 
 def cross_sell_store_skus(spark: SparkSession, path: str) -> DataFrame:
-    return O.cross_sell_store_skus(_tables(spark, path))
+    return _kept(spark, path, "cross_sell_store_skus", lambda: O.cross_sell_store_skus(_tables(spark, path)))
 
 
 def personal_offers(t: Tables) -> DataFrame:
@@ -386,12 +421,12 @@ def customer_profile(spark: SparkSession, path: str) -> DataFrame:
 
 
 def segment_summary(spark: SparkSession, path: str) -> DataFrame:
-    return R.segment_summary(C.customers(_tables(spark, path)))
+    return _kept(spark, path, "segment_summary", lambda: R.segment_summary(C.customers(_tables(spark, path))))
 
 
 def segment_store_mix(spark: SparkSession, path: str) -> DataFrame:
     """Customers per primary store and segment, for store-level campaign planning."""
-    return R.segment_store_mix(C.customers(_tables(spark, path)))
+    return _kept(spark, path, "segment_store_mix", lambda: R.segment_store_mix(C.customers(_tables(spark, path))))
 
 
 def store_performance_monthly(spark: SparkSession, path: str) -> DataFrame:
@@ -415,7 +450,7 @@ def discount_depth_profile(spark: SparkSession, path: str) -> DataFrame:
 
 
 def segment_migration(spark: SparkSession, path: str, lookback_days: int = 90) -> DataFrame:
-    return R.segment_migration(_tables(spark, path), lookback_days)
+    return _kept(spark, path, "segment_migration", lambda: R.segment_migration(_tables(spark, path), lookback_days))
 
 
 def customers_report_refresh(spark: SparkSession, path: str) -> DataFrame:
@@ -423,7 +458,8 @@ def customers_report_refresh(spark: SparkSession, path: str) -> DataFrame:
     t = _tables(spark, path)
     incoming = spark.read.parquet(table_path(path, "incoming_transactions"))
     report_path = storage.output_folder(spark, _tag(path), "customers_versions")
-    return refresh_customers_report(incoming, t, receipt_store(spark, path), report_path)
+    with scratch_scope(spark):
+        return refresh_customers_report(incoming, t, receipt_store(spark, path), report_path)
 
 
 def group_pair_lift(spark: SparkSession, path: str) -> DataFrame:
@@ -447,7 +483,9 @@ def approx_average_check_segment(spark: SparkSession, path: str) -> DataFrame:
 
 
 def customer_kmeans_segments(spark: SparkSession, path: str, k: int = 5) -> DataFrame:
-    return models.customer_kmeans_segments(_tables(spark, path), k)
+    return _kept(
+        spark, path, "customer_kmeans_segments", lambda: models.customer_kmeans_segments(_tables(spark, path), k)
+    )
 
 
 def churn_classifier(spark: SparkSession, path: str) -> DataFrame:
