@@ -281,7 +281,8 @@ def ranked_groups(spark: SparkSession, path: str) -> DataFrame:
 def groups_report_by_period(spark: SparkSession, path: str) -> DataFrame:
     """Group report with margin over the period before the analysis date, written as a table."""
     return _publish(
-        spark, path, "groups_by_period", lambda: G.groups_report(_tables(spark, path), mode=1, interval=GROUPS_INTERVAL)
+        spark, path, "groups_by_period",
+        lambda: G.groups_report(_tables(spark, path), mode=1, interval=GROUPS_INTERVAL),
     )
 
 
@@ -294,7 +295,8 @@ def groups_report_by_recent(spark: SparkSession, path: str) -> DataFrame:
 
 def groups_report_recent_per_customer(spark: SparkSession, path: str) -> DataFrame:
     return _kept(
-        spark, path, "groups_report_recent_per_customer", lambda: G.groups_report(_tables(spark, path), mode=2, n=GROUPS_RECENT_ROWS, scope="customer")
+        spark, path, "groups_report_recent_per_customer",
+        lambda: G.groups_report(_tables(spark, path), mode=2, n=GROUPS_RECENT_ROWS, scope="customer"),
     )
 
 
@@ -313,56 +315,65 @@ def reward_group_by_profit(spark: SparkSession, path: str) -> DataFrame:
 
 def check_target_by_period(spark: SparkSession, path: str) -> DataFrame:
     return _kept(
-        spark, path, "check_target_by_period", lambda: O.check_target_by_period(_tables(spark, path), OFFER_PERIOD, OFFER_FACTOR)
+        spark, path, "check_target_by_period",
+        lambda: O.check_target_by_period(_tables(spark, path), OFFER_PERIOD, OFFER_FACTOR),
     )
 
 
 def check_target_by_recent(spark: SparkSession, path: str) -> DataFrame:
     return _kept(
-        spark, path, "check_target_by_recent", lambda: O.check_target_by_recent(_tables(spark, path), OFFER_RECENT_ROWS, OFFER_FACTOR)
+        spark, path, "check_target_by_recent",
+        lambda: O.check_target_by_recent(_tables(spark, path), OFFER_RECENT_ROWS, OFFER_FACTOR),
     )
 
 
 def check_target_in_period(spark: SparkSession, path: str) -> DataFrame:
     start, end = O.parse_period(OFFER_PERIOD)
     return _kept(
-        spark, path, "check_target_in_period", lambda: O.check_target_in_period(_tables(spark, path), start, end, OFFER_FACTOR)
+        spark, path, "check_target_in_period",
+        lambda: O.check_target_in_period(_tables(spark, path), start, end, OFFER_FACTOR),
     )
 
 
 def check_target_recent_per_customer(spark: SparkSession, path: str) -> DataFrame:
     return _kept(
-        spark, path, "check_target_recent_per_customer", lambda: O.check_target_by_recent(_tables(spark, path), OFFER_RECENT_ROWS, OFFER_FACTOR, scope="customer")
+        spark, path, "check_target_recent_per_customer",
+        lambda: O.check_target_by_recent(_tables(spark, path), OFFER_RECENT_ROWS, OFFER_FACTOR, scope="customer"),
     )
 
 
 def check_offer_by_period(spark: SparkSession, path: str) -> DataFrame:
     return _kept(
-        spark, path, "check_offer_by_period", lambda: O.check_offer_by_period(_tables(spark, path), 1, OFFER_PERIOD, OFFER_FACTOR, **REWARD)
+        spark, path, "check_offer_by_period",
+        lambda: O.check_offer_by_period(_tables(spark, path), 1, OFFER_PERIOD, OFFER_FACTOR, **REWARD),
     )
 
 
 def check_offer_by_recent(spark: SparkSession, path: str) -> DataFrame:
     return _kept(
-        spark, path, "check_offer_by_recent", lambda: O.check_offer_by_recent(_tables(spark, path), 2, OFFER_RECENT_ROWS, OFFER_FACTOR, **REWARD)
+        spark, path, "check_offer_by_recent",
+        lambda: O.check_offer_by_recent(_tables(spark, path), 2, OFFER_RECENT_ROWS, OFFER_FACTOR, **REWARD),
     )
 
 
 def cross_sell_primary_store(spark: SparkSession, path: str) -> DataFrame:
     return _kept(
-        spark, path, "cross_sell_primary_store", lambda: O.cross_sell_primary_store(_tables(spark, path), **CROSS_SELL_PRIMARY)
+        spark, path, "cross_sell_primary_store",
+        lambda: O.cross_sell_primary_store(_tables(spark, path), **CROSS_SELL_PRIMARY),
     )
 
 
 def cross_sell_per_customer(spark: SparkSession, path: str) -> DataFrame:
     return _kept(
-        spark, path, "cross_sell_per_customer", lambda: O.cross_sell_primary_store(_tables(spark, path), **CROSS_SELL_PRIMARY, scope="customer")
+        spark, path, "cross_sell_per_customer",
+        lambda: O.cross_sell_primary_store(_tables(spark, path), **CROSS_SELL_PRIMARY, scope="customer"),
     )
 
 
 def cross_sell_best_sku(spark: SparkSession, path: str) -> DataFrame:
     return _kept(
-        spark, path, "cross_sell_best_sku", lambda: O.cross_sell_primary_store(_tables(spark, path), **CROSS_SELL_PRIMARY, best_sku_only=True)
+        spark, path, "cross_sell_best_sku",
+        lambda: O.cross_sell_primary_store(_tables(spark, path), **CROSS_SELL_PRIMARY, best_sku_only=True),
     )
 
 
@@ -375,7 +386,8 @@ def cross_sell_any_store(spark: SparkSession, path: str) -> DataFrame:
 def cross_sell_candidate_groups(spark: SparkSession, path: str) -> DataFrame:
     a = CROSS_SELL_ANY
     return _kept(
-        spark, path, "cross_sell_candidate_groups", lambda: O.cross_sell_candidate_groups(_tables(spark, path), a["count_groups"], a["max_churn"], a["min_stability"])
+        spark, path, "cross_sell_candidate_groups",
+        lambda: O.cross_sell_candidate_groups(_tables(spark, path), a["count_groups"], a["max_churn"], a["min_stability"]),
     )
 
 
