@@ -24,3 +24,21 @@ def test_matches_expected_sql(spark, sf001, con, name):
     got = JOB[name](spark, sf001).collect()
     want = con.execute(sql).fetchall()
     assert mismatches(got, want) == []
+
+
+ODD_QUERIES = [
+    "customers_report", "purchase_lines", "group_metrics", "validation_report",
+    "parse_incoming_transactions", "cross_sell_any_store", "store_performance_monthly",
+]
+
+
+@pytest.mark.parametrize("name", ODD_QUERIES)
+def test_matches_expected_sql_on_odd_tables(spark, data_root, name):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no table copy with nulls and repeated keys beside the scale folders")
+    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
+        sql = f.read()
+    got = JOB[name](spark, odd).collect()
+    want = duck(odd).execute(sql).fetchall()
+    assert mismatches(got, want) == []
