@@ -163,6 +163,16 @@ def segment_summary(report: DataFrame) -> DataFrame:
     )
 
 
+def offer_coverage(offers: DataFrame) -> DataFrame:
+    """Per offer type of an offers table: customers reached, offers, mean and largest discount depth."""
+    return offers.groupBy("offer_type").agg(
+        F.count_distinct("customer_id").alias("customers"),
+        F.count(F.lit(1)).alias("offers"),
+        F.avg("offer_discount_depth").alias("mean_discount_depth"),
+        F.max("offer_discount_depth").alias("max_discount_depth"),
+    )
+
+
 def segment_store_mix(report: DataFrame) -> DataFrame:
     """Customers per primary store and segment id of a customer report, with each segment's share of the store.
 

@@ -425,6 +425,11 @@ def personal_offers_campaign(spark: SparkSession, path: str) -> DataFrame:
     return _publish(spark, path, "offers_campaign", lambda: personal_offers(_tables(spark, path)))
 
 
+def offer_coverage(spark: SparkSession, path: str) -> DataFrame:
+    """How far the standard offer calls reach: customers, offers and discount depths per offer type."""
+    return _kept(spark, path, "offer_coverage", lambda: R.offer_coverage(personal_offers(_tables(spark, path))))
+
+
 # --- reports -----------------------------------------------------------------------
 
 
