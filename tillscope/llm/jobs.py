@@ -17,11 +17,14 @@ from tillscope.llm.language import fit, identify
 from tillscope.llm.mixing import mix_sources
 from tillscope.llm.overlap import find_overlaps
 from tillscope.llm.simhash import near_duplicates
+from tillscope.llm.token_counts import count_tokens
 from tillscope.llm.token_ids import read_tokens, write_tokens
 from tillscope.sources.tables import shared_folder
 
 #: Closes each document in a token file.
 END_ID = 2
+#: Documents with more tokens don't fit one training sequence.
+TOKEN_LIMIT = 2048
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -87,3 +90,9 @@ def token_digest(docs: DataFrame) -> DataFrame:
 def token_id_files(spark: SparkSession, path: str) -> DataFrame:
     """Write the ids of all documents to files, read them back, and return each document's place and checksum."""
     return token_digest(_table(spark, path, "documents"))
+
+
+def document_token_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds one training sequence."""
+    counts = count_tokens(_table(spark, path, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)

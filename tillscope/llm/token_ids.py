@@ -41,14 +41,15 @@ _REMEMBERED = 1_500_000
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str):
+def load_tokenizer(path: str):
+    """A tokenizer file, loaded once in each process."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process per core
     from tokenizers import Tokenizer
 
     return Tokenizer.from_file(path)
 
 
-def _spaces(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def white_space(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(single, any): bytes that are a white-space character alone, and all bytes of white-space characters."""
     single = ((data >= 0x09) & (data <= 0x0D)) | (data == 0x20)
     every = single | ((data >= 0x1C) & (data <= 0x1F))
@@ -69,7 +70,7 @@ def encode(column: pa.Array, tokenizer_file: str, end_id: int | None = None) ->
     there, and each distinct segment is encoded once.
     """
     data, offsets = text_bytes(column)
-    single, every = _spaces(data)
+    single, every = white_space(data)
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-2] = single[1:-1] & ~every[:-2] & ~every[2:]
     cut[offsets[1:-1] - 1] = False  # the last byte of a text has nothing after it
@@ -117,7 +118,7 @@ class _Segments:
 
 @lru_cache(maxsize=2)
 def _segments(tokenizer_file: str) -> _Segments:
-    return _Segments(_tokenizer(tokenizer_file))
+    return _Segments(load_tokenizer(tokenizer_file))
 
 
 def _encode_segments(tokenizer, segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
