@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.llm.language import fit, identify
+from tillscope.llm.licenses import PHRASE, scan
 from tillscope.llm.mixing import mix_sources
 from tillscope.llm.overlap import find_overlaps
 from tillscope.llm.simhash import near_duplicates
@@ -96,3 +97,22 @@ def document_token_counts(spark: SparkSession, path: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds one training sequence."""
     counts = count_tokens(_table(spark, path, "documents"), tokenizer_file("word_bpe_49k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def document_licenses(spark: SparkSession, path: str) -> DataFrame:
+    """License phrases and detected licenses of every document, with the strongest evidence as score."""
+    found = scan(_table(spark, path, "documents"))
+    words = F.transform("places", lambda place: place["word"])
+    phrases = F.array_distinct(F.transform("places", lambda place: place["label"]))
+    detected = F.transform("detections", lambda hit: hit["label"])
+    weakest = F.when(F.size("places") > 0, F.lit(PHRASE)).otherwise(F.lit(0.0))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"),
+        F.concat_ws(",", F.array_sort(phrases)).alias("base_labels"),
+        F.concat_ws(",", F.array_sort(F.array_union(phrases, detected))).alias("labels"),
+        F.greatest(weakest, F.array_max(F.transform("detections", lambda hit: hit["score"]))).alias("score"),
+    )
