@@ -17,6 +17,7 @@ from tillscope.llm.language import fit, identify
 from tillscope.llm.licenses import PHRASE, scan
 from tillscope.llm.mixing import mix_sources
 from tillscope.llm.overlap import find_overlaps
+from tillscope.llm.passages import shared_passages
 from tillscope.llm.simhash import near_duplicates
 from tillscope.llm.token_counts import count_tokens
 from tillscope.llm.token_ids import read_tokens, write_tokens
@@ -116,3 +117,8 @@ def document_licenses(spark: SparkSession, path: str) -> DataFrame:
         F.concat_ws(",", F.array_sort(F.array_union(phrases, detected))).alias("labels"),
         F.greatest(weakest, F.array_max(F.transform("detections", lambda hit: hit["score"]))).alias("score"),
     )
+
+
+def document_shared_passages(spark: SparkSession, path: str) -> DataFrame:
+    """Passages that every document shares with others, and which of them to remove."""
+    return shared_passages(_table(spark, path, "documents"))
