@@ -13,8 +13,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.llm.embeddings import close_vectors
 from tillscope.llm.language import fit, identify
 from tillscope.llm.licenses import PHRASE, scan
+from tillscope.llm.lm import score_documents
 from tillscope.llm.mixing import mix_sources
 from tillscope.llm.overlap import find_overlaps
 from tillscope.llm.passages import shared_passages
@@ -122,3 +124,13 @@ def document_licenses(spark: SparkSession, path: str) -> DataFrame:
 def document_shared_passages(spark: SparkSession, path: str) -> DataFrame:
     """Passages that every document shares with others, and which of them to remove."""
     return shared_passages(_table(spark, path, "documents"))
+
+
+def document_language_model_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Log probability of every document by the language model and by word counts; a seventh (fold 2 of 7) is held out."""
+    return score_documents(_table(spark, path, "documents"), _fold("doc_id", 7) == 2)
+
+
+def embedding_links(spark: SparkSession, path: str) -> DataFrame:
+    """Near duplicates of every embedding, whatever its label."""
+    return close_vectors(_table(spark, path, "embeddings"))

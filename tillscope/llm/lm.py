@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tillscope.llm.words import LOWER, NOT_SPACE, HashIndex, distinct, mix, per_text, pieces, text_bytes, word_hashes
 
 #: The longest context, in symbols; a symbol is a byte of a word, a space after a word, or the end of a text.
-DEPTH = 5
+DEPTH = 6
 _SPACE, _END = 0x20, 0x0A
 _PIECE = 2 << 20
-_DISCOUNTS = (0.2, 0.5, 0.6, 0.7, 0.75, 0.8)
+_DISCOUNTS = (0.2, 0.5, 0.6, 0.7, 0.75, 0.8, 0.8)
 _STRENGTH = 1.0
 _SWEEPS, _AVERAGED = 8, 4
 
@@ -159,7 +159,7 @@ def _shorter(grams: DataFrame, symbols: int) -> DataFrame:
     return grams.select(F.col("gram").bitwiseAND((1 << (8 * symbols)) - 1).alias("gram"), "n").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def fit(docs: DataFrame, text: str = "text", most_contexts: int = 200_000, least: int = 20) -> CharacterModel:
+def fit(docs: DataFrame, text: str = "text", most_contexts: int = 150_000, least: int = 4) -> CharacterModel:
     """Learn from all texts.
 
     A context has a restaurant of its own if it occurs often enough that there can
