@@ -159,13 +159,13 @@ def _shorter(grams: DataFrame, symbols: int) -> DataFrame:
     return grams.select(F.col("gram").bitwiseAND((1 << (8 * symbols)) - 1).alias("gram"), "n").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def fit(docs: DataFrame, text: str = "text", most_contexts: int = 150_000, least: int = 4) -> CharacterModel:
+def fit(docs: DataFrame, text: str = "text", most_contexts: int = 50_000, least: int = 4) -> CharacterModel:
     """Learn from all texts.
 
-    A context has a restaurant of its own if it occurs often enough that there can
-    be no more than ``most_contexts`` of its length, and at least ``least`` times;
-    the symbols after rarer ones go to the next shorter context.  This bounds the
-    model, which goes to every executor, whatever the size of the corpus.
+    Of each length, the ``most_contexts`` most frequent contexts at most have a
+    restaurant of their own, and only those that occur ``least`` times; the symbols
+    after others go to the next shorter context.  This bounds the model, which goes
+    to every executor, whatever the size of the corpus.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,20 +178,25 @@ def fit(docs: DataFrame, text: str = "text", most_contexts: int = 150_000, least
 
     grams = docs.select(F.col(text).alias("text")).mapInArrow(count, "gram long, n long")
     grams = grams.groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    enough = max(least, -(-total // most_contexts))
     direct, rest = [], grams
-    for depth in range(DEPTH, -1, -1):
-        context = F.shiftrightunsigned("gram", 8)
-        own = rest.withColumn("context", context)
-        if depth:
-            rich = grams.groupBy(context.alias("context")).agg(F.sum("n").alias("total")).where(F.col("total") >= enough)
-            rest = _shorter(own.join(rich, "context", "left_anti"), depth)
-            own = own.join(rich, "context", "left_semi")
-            grams = _shorter(grams, depth)
-        found = own.select("gram", "n").toPandas().sort_values("gram")
-        direct.append((found["gram"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.float64)))
-    return CharacterModel(direct[::-1])
+    context = F.shiftrightunsigned("gram", 8).alias("context")
+    for depth in range(DEPTH, 0, -1):
+        totals = grams.groupBy(context).agg(F.sum("n").alias("total")).where(F.col("total") >= least).checkpoint()
+        often = _frequent(totals, "total", most_contexts)
+        own = rest.select("gram", "n", context).join(often.select("context", F.lit(True).alias("own")), "context", "left").checkpoint()
+        direct.append(own.where("own").select("gram", "n").toPandas())
+        grams = _shorter(grams, depth).checkpoint()
+        rest = _shorter(own.where("own is null"), depth).checkpoint()
+    direct.append(rest.toPandas())
+    direct = [x.sort_values("gram") for x in direct[::-1]]
+    return CharacterModel([(x["gram"].to_numpy(np.int64).view(np.uint64), x["n"].to_numpy(np.float64)) for x in direct])
+
+
+def _frequent(counted: DataFrame, count: str, most: int) -> DataFrame:
+    """The rows with the highest counts, ``most`` at most; rows with one count are taken together or not at all."""
+    by_count = counted.groupBy(count).agg(F.count(F.lit(1)).alias("rows")).toPandas().sort_values(count, ascending=False)
+    fitting = by_count[by_count["rows"].cumsum() <= most][count]
+    return counted.where(F.col(count) >= (int(fitting.min()) if len(fitting) else (1 << 62)))
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -228,9 +233,7 @@ def score_documents(
     words = count_words(training).checkpoint()
     n_texts, (n_words, n_kinds) = training.count(), words.agg(F.sum("n"), F.count(F.lit(1))).first()
     tokens, kinds = (n_words or 0) + n_texts, n_kinds + (n_texts > 0)
-    by_count = words.groupBy("n").agg(F.count(F.lit(1)).alias("words")).toPandas().sort_values("n", ascending=False)
-    fitting = by_count[by_count["words"].cumsum() <= common_words]["n"]
-    common = words.where(F.col("n") >= (int(fitting.min()) if len(fitting) else (1 << 62))).toPandas()
+    common = _frequent(words, "n", common_words).toPandas()
     hashes = common["word"].to_numpy(np.int64).view(np.uint64)
     known = (HashIndex(hashes), np.log10(common["n"].to_numpy(np.float64)[np.argsort(hashes)] + 1))
     shared = spark.sparkContext.broadcast((known, fit(training)))
