@@ -45,12 +45,12 @@ def _assign(features: DataFrame, cols: list[str], centroids: list[list[float]])
 
 
 def customer_kmeans_segments(
-    t: Tables, k: int = 5, seed: int = 7, max_rounds: int = 100, at: dt.datetime | None = None
+    t: Tables, k: int = 5, seed: int = 7, at: dt.datetime | None = None
 ) -> DataFrame:
     """Cluster customers on log-scaled, standardised average check, frequency and churn rate.
 
     Spark's k-means|| gives the starting centroids; Lloyd rounds then run until
-    the centroids equal the means of their clusters, so the result is a fixed
+    no customer changes its cluster, however many that takes, so the result is a fixed
     point: every customer sits in a cluster with a nearest centroid.  Each
     round is one distributed aggregate; only the ``k`` centroids reach the driver.
     """
@@ -65,9 +65,12 @@ def customer_kmeans_segments(
     vec = VectorAssembler(inputCols=KMEANS_FEATURES, outputCol="features").transform(features)
     model = KMeans(k=kk, seed=seed, featuresCol="features", maxIter=50).fit(vec)
     centroids = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
-        assigned = _assign(features, KMEANS_FEATURES, centroids)
-        means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in KMEANS_FEATURES]).collect()
+    before = [[0.0] * len(KMEANS_FEATURES)]
+    while True:
+        earlier = _assign(features, KMEANS_FEATURES, before).withColumnRenamed("cluster", "earlier")
+        assigned = _assign(earlier, KMEANS_FEATURES, centroids)
+        moved = F.count(F.when(F.col("cluster") != F.col("earlier"), 1)).alias("moved")
+        means = assigned.groupBy("cluster").agg(moved, *[F.avg(c).alias(c) for c in KMEANS_FEATURES]).collect()
         new = [list(c) for c in centroids]
         present = set()
         for row in means:
@@ -78,10 +81,9 @@ def customer_kmeans_segments(
             far = _farthest(assigned, KMEANS_FEATURES, centroids, len(missing))
             for i, point in zip(missing, far):
                 new[i] = point
-        moved = max(abs(a - b) for c0, c1 in zip(centroids, new) for a, b in zip(c0, c1))
-        centroids = new
-        if moved <= 1e-12 and not missing:
+        if not missing and len(before) == kk and not any(row["moved"] for row in means):
             break
+        before, centroids = centroids, new
     return _assign(features, KMEANS_FEATURES, centroids).select("customer_id", "cluster")
 
 

@@ -20,7 +20,7 @@ from tillscope.sources.tables import Tables
 # trailing line break fails).  The email pattern's dot before the top-level
 # domain is deliberately unescaped: it matches any character.
 NAME_PATTERN = r"^[A-Za-zА-Яа-яЁё][- A-Za-zА-Яа-яЁё]*\z"
-EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+.[A-Za-z]{2,}\z"
+EMAIL_PATTERN = r"(?s)^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+.[A-Za-z]{2,}\z"
 PHONE_PATTERN = r"^\+7[0-9]{10}\z"
 
 FORMAT_RULES = [

@@ -9,6 +9,7 @@ the cluster's shared folder (``spark.checkpoint.dir``) and return it read back.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 from collections.abc import Callable
 from functools import reduce
@@ -42,26 +43,28 @@ def _tables(spark: SparkSession, path: str) -> Tables:
 
 
 def _tag(path: str) -> str:
-    return os.path.basename(os.path.normpath(path)) or "tables"
+    """A folder name for the results of the tables in ``path``: its last name and a digest of all of it."""
+    full = os.path.normpath(path)
+    return f"{os.path.basename(full) or 'tables'}-{hashlib.sha256(full.encode()).hexdigest()[:12]}"
 
 
 def _publish(spark: SparkSession, path: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Build a report, write it as a table and return it read back.
+    """Build a report, write it as a new version of its table and return it read back.
 
     Inputs the report materialized on the way are removed once the table is
     written, since the returned table no longer reads them.
     """
     with scratch_scope(spark):
-        return storage.write_table(build(), storage.output_folder(spark, _tag(path), name))
+        return storage.write_version(build(), storage.output_folder(spark, _tag(path), name))
 
 
 def _kept(spark: SparkSession, path: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Build a result whose inputs were materialized, write it and remove those inputs.
 
-    The result is returned read back from ``<output>/results/<name>``.
+    The result is a new version in ``<output>/results/<name>``; earlier ones stay readable.
     """
     with scratch_scope(spark):
-        return storage.write_table(build(), storage.output_folder(spark, _tag(path), "results", name))
+        return storage.write_version(build(), storage.output_folder(spark, _tag(path), "results", name))
 
 
 # --- loading and validation ------------------------------------------------------
@@ -94,7 +97,7 @@ def import_dataset(spark: SparkSession, path: str, target: str | None = None) ->
     """
     frames = {n: read_positional(spark, path, n) for n in LOAD_ORDER}
     frames["transactions"] = frames["transactions"].withColumn(
-        "transaction_datetime", F.date_trunc("second", "transaction_datetime").cast("timestamp_ntz")
+        "transaction_datetime", F.substring(F.col("transaction_datetime").cast("string"), 1, 19).cast("timestamp_ntz")
     )
     t = Tables(**frames, segments=spark.createDataFrame([], schemas()["segments"]))
     report = V.validation_report(t, tables=LOAD_ORDER).groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
@@ -474,7 +477,7 @@ def customers_report_refresh(spark: SparkSession, path: str) -> DataFrame:
     """Append arriving receipt files, then merge the changed customer rows into the stored report."""
     t = _tables(spark, path)
     incoming = spark.read.parquet(table_path(path, "incoming_transactions"))
-    report_path = storage.output_folder(spark, _tag(path), "customers_versions")
+    report_path = storage.output_folder(spark, _tag(path), "customers")
     with scratch_scope(spark):
         return refresh_customers_report(incoming, t, receipt_store(spark, path), report_path)
 

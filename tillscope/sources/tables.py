@@ -5,9 +5,11 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, DataType, DecimalType, IntegerType, LongType, ShortType
 
 from tillscope.sources.schemas import default_segments_rows, schemas
 
@@ -60,10 +62,24 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one stored Parquet table with its declared schema.
 
-    The declared schema is imposed on the scan, so a stored column of another
-    type fails the read instead of being silently reinterpreted.
+    A missing column, or one stored with a type that the declared type can't hold
+    without loss, raises TypeError before anything is read.
     """
-    return spark.read.schema(schemas()[name]).parquet(table_path(root, name))
+    declared, path = schemas()[name], table_path(root, name)
+    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    for column in declared:
+        if column.name not in stored or not _holds(column.dataType, stored[column.name]):
+            found = stored[column.name].simpleString() if column.name in stored else "no such column"
+            raise TypeError(f"{name}.{column.name} must be {column.dataType.simpleString()}; stored: {found}")
+    return spark.read.schema(declared).parquet(path)
+
+
+def _holds(declared: DataType, stored: DataType) -> bool:
+    """Whether every stored value fits the declared type unchanged."""
+    if isinstance(declared, DecimalType) and isinstance(stored, DecimalType):
+        whole = declared.precision - declared.scale >= stored.precision - stored.scale
+        return whole and declared.scale >= stored.scale
+    return declared == stored or isinstance(declared, LongType) and isinstance(stored, (ByteType, ShortType, IntegerType))
 
 
 def load_tables(spark: SparkSession, root: str, segments: DataFrame | None = None) -> Tables:
@@ -121,9 +137,9 @@ def shared_folder(spark: SparkSession) -> str:
     directory); raises when neither is set, because a machine-local folder
     is not visible to every executor.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path, current = spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext.getCheckpointDir()
+    if current and not (path and re.sub("^[a-z0-9]+:/*", "/", path).rstrip("/") in current):
+        path = current  # set explicitly, after the session began
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return path.rstrip("/")
