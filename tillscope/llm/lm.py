@@ -159,7 +159,7 @@ def _shorter(grams: DataFrame, symbols: int) -> DataFrame:
     return grams.select(F.col("gram").bitwiseAND((1 << (8 * symbols)) - 1).alias("gram"), "n").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def fit(docs: DataFrame, text: str = "text", most_contexts: int = 50_000, least: int = 4) -> CharacterModel:
+def fit(docs: DataFrame, text: str = "text", most_contexts: int = 20_000, least: int = 4) -> CharacterModel:
     """Learn from all texts.
 
     Of each length, the ``most_contexts`` most frequent contexts at most have a
@@ -213,7 +213,7 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text", common_words: int = 500_000
+    docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text", common_words: int = 200_000
 ) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score): one row per document.
 
