@@ -15,9 +15,9 @@ from tillscope.llm.token_ids import load_tokenizer, white_space
 from tillscope.llm.words import NOT_SPACE, HashIndex, distinct, find_words, hash_ranges, mix, per_text, pieces, text_bytes
 
 _NEVER = np.int32(np.iinfo(np.int32).max)
-_PIECE = 8 << 20
+_PIECE = 4 << 20
 _AT_ONCE = 1 << 15
-_REMEMBERED = 1_500_000
+_REMEMBERED = 800_000
 
 
 class _Merges:

@@ -35,9 +35,9 @@ _INDEX_MAGIC, _TABLE_MAGIC, _SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _CHECKSUMS = 0x80
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 _MANIFEST = "part int, path string, n_documents long, n_ids long"
-_PIECE = 8 << 20
+_PIECE = 4 << 20
 _JOINED = 1 << 19
-_REMEMBERED = 800_000
+_REMEMBERED = 400_000
 
 
 @lru_cache(maxsize=2)

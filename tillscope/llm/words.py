@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 4 << 20
 _HASH_SPAN = 1 << 20
 
 _BYTES = np.arange(256, dtype=np.uint8)
