@@ -241,7 +241,10 @@ def store_share(t: Tables) -> DataFrame:
         "transaction_datetime",
         (F.col("__n") / F.col("__total")).cast("double").alias("transaction_share"),
     )
-    return t.personal_information.select("customer_id").join(shares, "customer_id", "left")
+    customers = t.personal_information.select("customer_id")
+    idle = customers.join(totals, "customer_id", "left_anti")
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in shares.schema[1:]]
+    return shares.join(customers, "customer_id").unionByName(idle.select("customer_id", *nothing))
 
 
 def recent_transactions(t: Tables) -> DataFrame:
@@ -249,7 +252,7 @@ def recent_transactions(t: Tables) -> DataFrame:
     ct = customer_transactions(t).select("customer_id", "transaction_id", "transaction_datetime", "transaction_store_id")
     numbered = number_within(ct, ["customer_id"], "transaction_datetime", "transaction_id", out="rn")
     numbered = numbered.select("customer_id", "transaction_store_id", "rn")
-    idle = t.personal_information.select("customer_id").join(ct, "customer_id", "left_anti")
+    idle = t.personal_information.select("customer_id").join(ct.select("customer_id").distinct(), "customer_id", "left_anti")
     return numbered.unionByName(
         idle.select("customer_id", F.lit(None).cast("long").alias("transaction_store_id"), F.lit(1).cast("long").alias("rn"))
     )

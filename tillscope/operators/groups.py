@@ -10,6 +10,7 @@ in one task.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.materialize import materialize
 from tillscope.functions.ordering import join_null_safe, previous_within, running_count_within
 from tillscope.functions.time import days_between
-from tillscope.operators.history import pair_statistics, purchase_history, purchase_lines
+from tillscope.operators.history import mean_paid_fraction, pair_statistics, purchase_history, receipt_groups
 from tillscope.sources.tables import Tables, analysis_instant, ntz
 
 METRIC_COLUMNS = [
@@ -35,42 +36,35 @@ REPORT_COLUMNS = METRIC_COLUMNS[:5] + ["group_margin"] + METRIC_COLUMNS[5:]
 
 
 class GroupInputs:
-    """Shared inputs of the group metrics: purchase lines, purchase history and pair statistics.
+    """Shared inputs of the group metrics: purchase history and pair statistics.
 
-    Each is written once, on first use, and every metric reads the written
-    copy, so one report builds the wide line join once however many metrics
-    it combines.
+    Both follow from the partial values per receipt and group.  Those are written
+    once, on first use, so one report builds the wide line join once however many
+    metrics it combines; purchase lines themselves are never written.  With
+    ``write=False``, for a report that reads them only once, nothing is.
     """
 
-    def __init__(self, t: Tables, at: dt.datetime | None = None):
+    def __init__(self, t: Tables, at: dt.datetime | None = None, write: bool = True):
         self.t = t
         self.at = at or analysis_instant(t)
-        self._lines: DataFrame | None = None
-        self._history: DataFrame | None = None
-        self._stats: DataFrame | None = None
+        self._keep = materialize if write else lambda df: df
         self._metrics: DataFrame | None = None
 
-    @property
-    def lines(self) -> DataFrame:
-        if self._lines is None:
-            self._lines = materialize(purchase_lines(self.t))
-        return self._lines
+    @functools.cached_property
+    def receipts(self) -> DataFrame:
+        return self._keep(receipt_groups(self.t))
 
     @property
     def history(self) -> DataFrame:
-        if self._history is None:
-            self._history = materialize(purchase_history(self.t, self.lines))
-        return self._history
+        return purchase_history(self.t, self.receipts)
 
-    @property
+    @functools.cached_property
     def stats(self) -> DataFrame:
-        if self._stats is None:
-            self._stats = materialize(pair_statistics(self.t, self.lines))
-        return self._stats
+        return self._keep(pair_statistics(self.t, self.receipts))
 
 
-def _inputs(t: Tables, inputs: GroupInputs | None, at: dt.datetime | None = None) -> GroupInputs:
-    return inputs if inputs is not None else GroupInputs(t, at)
+def _inputs(t: Tables, inputs: GroupInputs | None, at: dt.datetime | None = None, write: bool = True) -> GroupInputs:
+    return inputs if inputs is not None else GroupInputs(t, at, write)
 
 
 def group_period_activity(t: Tables, inputs: GroupInputs | None = None) -> DataFrame:
@@ -116,7 +110,7 @@ def group_affinity(t: Tables, inputs: GroupInputs | None = None) -> DataFrame:
 
 def group_churn(t: Tables, inputs: GroupInputs | None = None, at: dt.datetime | None = None) -> DataFrame:
     """Signed days from the pair's last purchase to the analysis instant, over the group frequency."""
-    g = _inputs(t, inputs, at)
+    g = _inputs(t, inputs, at, write=False)
     churn = F.try_divide(days_between(F.col("last_group_purchase_date"), ntz(g.at)), F.col("group_frequency"))
     return g.stats.select(
         "customer_id", "group_id", F.when(F.col("group_id").isNotNull(), churn).alias("group_churn_rate")
@@ -219,10 +213,12 @@ def group_metrics(t: Tables, inputs: GroupInputs | None = None) -> DataFrame:
 def line_average_discount(t: Tables, inputs: GroupInputs | None = None) -> DataFrame:
     """The pair's mean paid fraction, repeated on each of its discounted lines."""
     g = _inputs(t, inputs)
-    discounted = g.lines.where(F.col("sku_discount").isNotNull() & (F.col("sku_discount") != 0))
-    fraction = F.try_divide(F.col("sku_summ_paid").cast("double"), F.col("sku_summ").cast("double"))
-    means = discounted.groupBy("customer_id", "group_id").agg(F.avg(fraction).alias("group_average_discount"))
-    return join_null_safe(discounted.select("customer_id", "group_id"), means, ["customer_id", "group_id"])
+    discounted = g.receipts.where(F.col("discounted_lines") > 0)
+    means = discounted.groupBy("customer_id", "group_id").agg(mean_paid_fraction().alias("group_average_discount"))
+    lines = discounted.select(
+        "customer_id", "group_id", F.explode(F.array_repeat(F.lit(0), F.col("discounted_lines").cast("int")))
+    )
+    return join_null_safe(lines.select("customer_id", "group_id"), means, ["customer_id", "group_id"])
 
 
 def _margin(g: GroupInputs, mode: int, interval: dt.timedelta, n: int, scope: str) -> DataFrame:

@@ -13,7 +13,7 @@ no outer join has to carry the hot house card on its preserved side:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.money import rate
@@ -59,9 +59,9 @@ def customer_receipts(t: Tables) -> DataFrame:
     ).join(owned_cards(t), "customer_card_id")
 
 
-def purchase_lines(t: Tables) -> DataFrame:
-    """One row per receipt line of a known customer, with group and store price, plus placeholder rows."""
-    receipts = customer_receipts(t)
+def receipt_lines(t: Tables, receipts: DataFrame | None = None) -> DataFrame:
+    """One row per receipt line of a known customer, with the SKU's group and the store's price."""
+    receipts = receipts if receipts is not None else customer_receipts(t)
     lines = t.checks.join(receipts, "transaction_id")
     lines = lines.join(t.skus.select("sku_id", "group_id"), "sku_id", "left")
     prices = store_price(t).withColumnRenamed("sku_id", "__price_sku")
@@ -70,7 +70,7 @@ def purchase_lines(t: Tables) -> DataFrame:
         (lines["transaction_store_id"] == prices["transaction_store_id"]) & (lines["sku_id"] == prices["__price_sku"]),
         "left",
     ).drop(prices["transaction_store_id"])
-    lines = lines.select(
+    return lines.select(
         "customer_id",
         "transaction_id",
         "transaction_datetime",
@@ -84,6 +84,18 @@ def purchase_lines(t: Tables) -> DataFrame:
         "sku_summ",
         "sku_discount",
     )
+
+
+def lines_of_groups(t: Tables, groups: DataFrame) -> DataFrame:
+    """Receipt lines of the SKUs of ``groups`` only, filtered before the joins."""
+    skus = t.skus.join(groups.select("group_id").distinct(), "group_id", "left_semi").select(*t.skus.columns)
+    return receipt_lines(t.replace(skus=skus, checks=t.checks.join(skus, "sku_id", "left_semi").select(*t.checks.columns)))
+
+
+def purchase_lines(t: Tables) -> DataFrame:
+    """One row per receipt line of a known customer, with group and store price, plus placeholder rows."""
+    receipts = customer_receipts(t)
+    lines = receipt_lines(t, receipts)
     null = {c: F.lit(None).cast(lines.schema[c].dataType) for c in LINE_COLUMNS}
 
     def placeholder(df: DataFrame, present: list[str]) -> DataFrame:
@@ -103,41 +115,67 @@ def purchase_lines(t: Tables) -> DataFrame:
     return lines.unionByName(empty_receipts).unionByName(unused_cards).unionByName(no_cards)
 
 
-def purchase_history(t: Tables, lines: DataFrame | None = None) -> DataFrame:
-    """Cost, gross and paid sums per (customer, transaction, group)."""
-    lines = lines if lines is not None else purchase_lines(t)
+def receipt_groups(t: Tables) -> DataFrame:
+    """Partial values per (customer, transaction, group), from which history and pair statistics follow.
+
+    Holds the sums of purchase history, and per receipt the line count, the smallest
+    non-zero and positive discount rates, and count, paid fractions and sums of the
+    discounted lines.  All of them merge over receipts.
+    """
     cost = (F.col("sku_purchase_price") * F.col("sku_amount")).cast(SUM_MONEY)
-    return lines.groupBy("customer_id", "transaction_id", "transaction_datetime", "group_id").agg(
+    r = rate("sku_discount", "sku_summ")
+    discounted = F.col("sku_discount") != 0
+    fraction = F.when(discounted, F.try_divide(F.col("sku_summ_paid").cast("double"), F.col("sku_summ").cast("double")))
+    return purchase_lines(t).groupBy("customer_id", "transaction_id", "transaction_datetime", "group_id").agg(
         F.sum(cost).cast(SUM_MONEY).alias("group_cost"),
         F.sum("sku_summ").cast(SUM_MONEY).alias("group_summ"),
         F.sum("sku_summ_paid").cast(SUM_MONEY).alias("summ_paid"),
+        F.count(F.lit(1)).alias("lines"),
+        F.min(F.when(r != 0, r)).alias("minimum_discount_nonzero"),
+        F.min(F.when(r > 0, r)).alias("minimum_discount_positive"),
+        F.count(F.when(discounted, F.lit(1))).alias("discounted_lines"),
+        F.sum(fraction).alias("paid_fractions"),
+        F.count(fraction).alias("paid_fraction_lines"),
+        F.sum(F.when(discounted, F.col("sku_summ_paid"))).cast(SUM_MONEY).alias("discounted_paid"),
+        F.sum(F.when(discounted, F.col("sku_summ"))).cast(SUM_MONEY).alias("discounted_gross"),
+    )
+
+
+def purchase_history(t: Tables, receipts: DataFrame | None = None) -> DataFrame:
+    """Cost, gross and paid sums per (customer, transaction, group)."""
+    receipts = receipts if receipts is not None else receipt_groups(t)
+    return receipts.select(
+        "customer_id", "transaction_id", "transaction_datetime", "group_id", "group_cost", "group_summ", "summ_paid"
     )
 
 
-def pair_statistics(t: Tables, lines: DataFrame | None = None) -> DataFrame:
-    """Everything per (customer, group) that one pass over the lines can give.
+def mean_paid_fraction(among: Column | None = None) -> Column:
+    """Mean paid fraction of the discounted lines behind :func:`receipt_groups` rows (those ``among`` holds for)."""
+    total, n = F.col("paid_fractions"), F.col("paid_fraction_lines")
+    if among is not None:
+        total, n = F.when(among, total), F.when(among, n)
+    return F.try_divide(F.sum(total), F.sum(n).cast("double"))
+
+
+def pair_statistics(t: Tables, receipts: DataFrame | None = None) -> DataFrame:
+    """Everything per (customer, group) that merging the partial values of receipts can give.
 
     Columns: first and last dated purchase, line count, frequency, the exact
     smallest non-zero and smallest positive discount rates, discounted lines,
     the unweighted mean paid fraction of discounted dated lines, and the paid
     and gross sums of discounted lines.
     """
-    lines = lines if lines is not None else purchase_lines(t)
-    r = rate("sku_discount", "sku_summ")
-    discounted = F.col("sku_discount") != 0
-    paid_fraction = F.try_divide(F.col("sku_summ_paid").cast("double"), F.col("sku_summ").cast("double"))
-    stats = lines.groupBy("customer_id", "group_id").agg(
+    receipts = receipts if receipts is not None else receipt_groups(t)
+    stats = receipts.groupBy("customer_id", "group_id").agg(
         F.min("transaction_datetime").alias("first_group_purchase_date"),
         F.max("transaction_datetime").alias("last_group_purchase_date"),
-        F.count(F.lit(1)).alias("__rows"),
-        F.min(F.when(r != 0, r)).alias("minimum_discount_nonzero"),
-        F.min(F.when(r > 0, r)).alias("minimum_discount_positive"),
-        F.count(F.when(discounted, F.lit(1))).alias("discounted_lines"),
-        F.avg(F.when(discounted & F.col("transaction_datetime").isNotNull(), paid_fraction)).alias(
-            "average_paid_fraction"
-        ),
-        F.sum(F.when(discounted, F.col("sku_summ_paid"))).alias("discounted_paid"),
-        F.sum(F.when(discounted, F.col("sku_summ"))).alias("discounted_gross"),
+        F.sum("lines").alias("__rows"),
+        F.min("minimum_discount_nonzero").alias("minimum_discount_nonzero"),
+        F.min("minimum_discount_positive").alias("minimum_discount_positive"),
+        F.sum("discounted_lines").alias("discounted_lines"),
+        mean_paid_fraction(F.col("transaction_datetime").isNotNull()).alias("average_paid_fraction"),
+        F.sum("discounted_paid").alias("discounted_paid"),
+        F.sum("discounted_gross").alias("discounted_gross"),
     )
     span = days_between("first_group_purchase_date", "last_group_purchase_date")
     return stats.select(
@@ -147,17 +185,17 @@ def pair_statistics(t: Tables, lines: DataFrame | None = None) -> DataFrame:
     )
 
 
-def minimum_discount(t: Tables, lines: DataFrame | None = None) -> DataFrame:
+def minimum_discount(t: Tables, receipts: DataFrame | None = None) -> DataFrame:
     """Smallest non-zero discount rate per customer and (known) group, as double."""
-    stats = pair_statistics(t, lines).where(F.col("group_id").isNotNull())
+    stats = pair_statistics(t, receipts).where(F.col("group_id").isNotNull())
     return stats.select(
         "customer_id", "group_id", F.col("minimum_discount_nonzero").cast("double").alias("group_minimum_discount")
     )
 
 
-def periods(t: Tables, lines: DataFrame | None = None) -> DataFrame:
+def periods(t: Tables, receipts: DataFrame | None = None) -> DataFrame:
     """First and last purchase, count, interval and minimum discount per customer and group."""
-    stats = pair_statistics(t, lines)
+    stats = pair_statistics(t, receipts)
     return stats.select(
         "customer_id",
         "group_id",

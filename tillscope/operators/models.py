@@ -215,7 +215,7 @@ def group_recommendation(t: Tables, top_n: int = 3) -> DataFrame:
     )
     scores = (
         weights.withColumnRenamed("group_id", "__h")
-        .join(F.broadcast(sim), "__h")
+        .join(sim, "__h")
         .groupBy("customer_id", F.col("__g").alias("group_id"))
         .agg(F.sum(F.col("__sim") * F.col("w")).alias("score"))
         .join(weights.select("customer_id", "group_id"), ["customer_id", "group_id"], "left_anti")

@@ -16,6 +16,7 @@ from tillscope.functions.materialize import materialize
 from tillscope.functions.money import step_up_5
 from tillscope.operators.customers import customer_transactions, primary_store
 from tillscope.operators.groups import GroupInputs, _inputs, _metrics_exact, ranked_groups_exact
+from tillscope.operators.history import lines_of_groups, receipt_lines
 from tillscope.sources.tables import Tables
 
 
@@ -63,7 +64,7 @@ def check_target_by_period(
 ) -> DataFrame:
     """Mean group gross per purchase-history row × ``factor``; the period is validated but filters nothing."""
     parse_period(period)
-    g = _inputs(t, inputs)
+    g = _inputs(t, inputs, write=False)
     return g.history.groupBy("customer_id").agg(
         (F.avg(F.col("group_summ").cast("double")) * F.lit(float(factor))).alias("required_check_measure")
     )
@@ -77,7 +78,7 @@ def check_target_in_period(
     inputs: GroupInputs | None = None,
 ) -> DataFrame:
     """Mean group gross over history rows dated on a day from ``start`` to ``end`` × ``factor``."""
-    g = _inputs(t, inputs)
+    g = _inputs(t, inputs, write=False)
     day = F.to_date("transaction_datetime")
     kept = g.history.where(F.col("transaction_datetime").isNotNull())
     if start is not None:
@@ -97,7 +98,7 @@ def check_target_by_recent(
     ``scope="all"`` takes the newest rows of all customers together (undated
     rows first), ``scope="customer"`` each customer's own newest rows.
     """
-    g = _inputs(t, inputs)
+    g = _inputs(t, inputs, write=False)
     if scope == "all":
         kept = g.history.orderBy(
             F.col("transaction_datetime").desc_nulls_first(),
@@ -120,7 +121,7 @@ def check_target_by_recent(
 
 
 def _offer(t: Tables, target: DataFrame, reward: DataFrame) -> DataFrame:
-    names = F.broadcast(t.sku_groups.select("group_id", "group_name"))
+    names = t.sku_groups.select("group_id", "group_name")
     return target.join(reward, "customer_id").join(names, "group_id").select(
         "customer_id", "required_check_measure", "group_name", "offer_discount_depth"
     )
@@ -179,10 +180,11 @@ def _global_top_groups(pairs: DataFrame, count_groups: int) -> DataFrame:
     return pairs.orderBy(F.col("group_id").desc(), F.col("customer_id").asc()).limit(count_groups)
 
 
-def _candidate_lines(g: GroupInputs, candidates: DataFrame) -> DataFrame:
+def _candidate_lines(t: Tables, candidates: DataFrame) -> DataFrame:
     """Lines of the candidate groups (all customers), the only lines cross-sell reads; written once."""
-    groups = candidates.select("group_id").distinct()
-    return materialize(g.lines.join(F.broadcast(groups), "group_id", "left_semi"))
+    columns = ["customer_id", "transaction_id", "transaction_store_id", "group_id", "sku_id",
+               "sku_retail_price", "sku_purchase_price"]
+    return materialize(lines_of_groups(t, candidates).select(*columns))
 
 
 def cross_sell_candidate_groups(
@@ -214,18 +216,18 @@ def _store_skus(t: Tables, lines: DataFrame) -> DataFrame:
     )
 
 
-def cross_sell_store_skus(t: Tables, inputs: GroupInputs | None = None) -> DataFrame:
+def cross_sell_store_skus(t: Tables) -> DataFrame:
     """Distinct priced SKUs each customer bought, per store, with name, group, prices and margin."""
-    return _store_skus(t, _inputs(t, inputs).lines)
+    return _store_skus(t, receipt_lines(t))
 
 
 def _candidate_skus(t: Tables, lines: DataFrame, candidates: DataFrame, at_primary_store: bool) -> DataFrame:
     """Step 2: the candidates' priced SKUs of that group, at the primary store or anywhere."""
-    skus = _store_skus(t, lines.join(F.broadcast(candidates.select("customer_id").distinct()), "customer_id", "left_semi"))
-    skus = skus.join(F.broadcast(candidates), ["customer_id", "group_id"], "left_semi")
+    who = candidates.select("customer_id").distinct()
+    skus = _store_skus(t, lines.join(who, "customer_id", "left_semi"))
+    skus = skus.join(candidates, ["customer_id", "group_id"], "left_semi")
     if at_primary_store:
-        who = candidates.select("customer_id").distinct()
-        restricted = t.replace(personal_information=t.personal_information.join(F.broadcast(who), "customer_id", "left_semi"))
+        restricted = t.replace(personal_information=t.personal_information.join(who, "customer_id", "left_semi"))
         stores = primary_store(restricted).select(
             "customer_id", F.col("customer_primary_store").alias("transaction_store_id")
         )
@@ -234,30 +236,30 @@ def _candidate_skus(t: Tables, lines: DataFrame, candidates: DataFrame, at_prima
 
 
 def _transactions_per_group(lines: DataFrame, groups: DataFrame) -> DataFrame:
-    held = lines.where(F.col("transaction_id").isNotNull()).join(F.broadcast(groups), "group_id", "left_semi")
+    held = lines.where(F.col("transaction_id").isNotNull()).join(groups, "group_id", "left_semi")
     return held.groupBy("group_id").agg(F.count_distinct("transaction_id").alias("__group_tx"))
 
 
 def _ratio_by_name(lines: DataFrame, skus: DataFrame) -> DataFrame:
-    """Step 3: per (customer, group, name), transactions holding one of the named SKUs over those holding the group."""
-    wanted = skus.select("customer_id", "group_id", "sku_name", "sku_id").distinct()
-    holding = (
-        lines.where(F.col("sku_id").isNotNull() & F.col("transaction_id").isNotNull())
-        .join(wanted.select("sku_id").distinct(), "sku_id", "left_semi")
-        .select("sku_id", "transaction_id")
-        .distinct()
-    )
-    numerator = wanted.join(holding, "sku_id").groupBy("customer_id", "group_id", "sku_name").agg(
-        F.count_distinct("transaction_id").alias("__sku_tx")
+    """Step 3: per (customer, group, name), transactions holding one of the named SKUs over those holding the group.
+
+    Transactions are counted once per distinct set of SKUs, not per customer: all
+    customers who are offered the same SKUs of a name share one count.
+    """
+    named = skus.groupBy("customer_id", "group_id", "sku_name").agg(
+        F.array_sort(F.collect_set("sku_id")).alias("__skus")
     )
-    denominator = _transactions_per_group(lines, wanted.select("group_id").distinct())
-    return numerator.join(denominator, "group_id")
+    members = named.select("__skus").distinct().select("__skus", F.explode("__skus").alias("sku_id"))
+    holding = lines.where(F.col("transaction_id").isNotNull()).select("sku_id", "transaction_id")
+    counts = holding.join(members, "sku_id").groupBy("__skus").agg(F.count_distinct("transaction_id").alias("__sku_tx"))
+    groups = _transactions_per_group(lines, named.select("group_id").distinct())
+    return named.join(counts, "__skus").join(groups, "group_id").drop("__skus")
 
 
 def _primary_store_offers(t: Tables, g: GroupInputs, candidates: DataFrame, share_sku: float,
                           margin_share: float, best_sku_only: bool) -> DataFrame:
     candidates = materialize(candidates)
-    lines = _candidate_lines(g, candidates)
+    lines = _candidate_lines(t, candidates)
     skus = _candidate_skus(t, lines, candidates, at_primary_store=True)
     if best_sku_only:
         w = Window.partitionBy("customer_id", "group_id").orderBy(F.col("margin").desc(), F.col("sku_id").asc())
@@ -331,7 +333,7 @@ def cross_sell_any_store(
     """
     g = _inputs(t, inputs)
     candidates = materialize(cross_sell_candidate_groups(t, count_groups, max_churn, min_stability, g))
-    lines = _candidate_lines(g, candidates)
+    lines = _candidate_lines(t, candidates)
     skus = _candidate_skus(t, lines, candidates, at_primary_store=False)
     priced = skus.join(_ratio_by_name(lines, skus), ["customer_id", "group_id", "sku_name"])
     ratio = F.floor(F.col("__sku_tx") / F.col("__group_tx"))

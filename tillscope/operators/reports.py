@@ -136,7 +136,7 @@ def customer_profile(t: Tables, at: dt.datetime | None = None) -> DataFrame:
     g = GroupInputs(t, at)
     groups = group_metrics(t, g).groupBy("customer_id").agg(F.count(F.lit(1)).alias("group_count"))
     top = ranked_groups(t, g).where(F.col("rank") == 1).select("customer_id", F.col("group_id").alias("top_group_id"))
-    names = F.broadcast(t.sku_groups.select(F.col("group_id").alias("top_group_id"), F.col("group_name").alias("top_group_name")))
+    names = t.sku_groups.select(F.col("group_id").alias("top_group_id"), F.col("group_name").alias("top_group_name"))
     out = report.join(cards, "customer_id", "left").join(receipts, "customer_id", "left")
     out = out.join(groups, "customer_id", "left").join(top, "customer_id", "left").join(names, "top_group_id", "left")
     return out.select(

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.materialize import scratch_scope
+from tillscope.functions.materialize import materialize, scratch_scope
 from tillscope.operators import approx, baskets, customers as C, groups as G, history as H, models, offers as O
 from tillscope.operators import reports as R, validation as V
 from tillscope.plans.appending import ReceiptStore, validated_append as _validated_append
@@ -178,12 +178,18 @@ def average_check(spark: SparkSession, path: str) -> DataFrame:
     return C.average_check(_tables(spark, path))
 
 
+def _ranked(spark: SparkSession, path: str, name: str, operator: Callable[..., DataFrame]) -> DataFrame:
+    """A ranking of customers; the aggregate per customer is written once, since ranks read it several times."""
+    t = _tables(spark, path)
+    return _kept(spark, path, name, lambda: operator(t, materialize(C.customer_activity(t))))
+
+
 def average_check_rank(spark: SparkSession, path: str) -> DataFrame:
-    return C.average_check_rank(_tables(spark, path))
+    return _ranked(spark, path, "average_check_rank", C.average_check_rank)
 
 
 def average_check_segment(spark: SparkSession, path: str) -> DataFrame:
-    return C.average_check_segment(_tables(spark, path))
+    return _ranked(spark, path, "average_check_segment", C.average_check_segment)
 
 
 def visit_frequency(spark: SparkSession, path: str) -> DataFrame:
@@ -191,11 +197,11 @@ def visit_frequency(spark: SparkSession, path: str) -> DataFrame:
 
 
 def visit_frequency_rank(spark: SparkSession, path: str) -> DataFrame:
-    return C.visit_frequency_rank(_tables(spark, path))
+    return _ranked(spark, path, "visit_frequency_rank", C.visit_frequency_rank)
 
 
 def visit_frequency_segment(spark: SparkSession, path: str) -> DataFrame:
-    return C.visit_frequency_segment(_tables(spark, path))
+    return _ranked(spark, path, "visit_frequency_segment", C.visit_frequency_segment)
 
 
 def inactive_period(spark: SparkSession, path: str) -> DataFrame:
@@ -258,7 +264,7 @@ def group_affinity(spark: SparkSession, path: str) -> DataFrame:
 
 
 def group_churn(spark: SparkSession, path: str) -> DataFrame:
-    return _kept(spark, path, "group_churn", lambda: G.group_churn(_tables(spark, path)))
+    return G.group_churn(_tables(spark, path))
 
 
 def purchase_intervals(spark: SparkSession, path: str) -> DataFrame:
@@ -317,32 +323,20 @@ def reward_group_by_profit(spark: SparkSession, path: str) -> DataFrame:
 
 
 def check_target_by_period(spark: SparkSession, path: str) -> DataFrame:
-    return _kept(
-        spark, path, "check_target_by_period",
-        lambda: O.check_target_by_period(_tables(spark, path), OFFER_PERIOD, OFFER_FACTOR),
-    )
+    return O.check_target_by_period(_tables(spark, path), OFFER_PERIOD, OFFER_FACTOR)
 
 
 def check_target_by_recent(spark: SparkSession, path: str) -> DataFrame:
-    return _kept(
-        spark, path, "check_target_by_recent",
-        lambda: O.check_target_by_recent(_tables(spark, path), OFFER_RECENT_ROWS, OFFER_FACTOR),
-    )
+    return O.check_target_by_recent(_tables(spark, path), OFFER_RECENT_ROWS, OFFER_FACTOR)
 
 
 def check_target_in_period(spark: SparkSession, path: str) -> DataFrame:
     start, end = O.parse_period(OFFER_PERIOD)
-    return _kept(
-        spark, path, "check_target_in_period",
-        lambda: O.check_target_in_period(_tables(spark, path), start, end, OFFER_FACTOR),
-    )
+    return O.check_target_in_period(_tables(spark, path), start, end, OFFER_FACTOR)
 
 
 def check_target_recent_per_customer(spark: SparkSession, path: str) -> DataFrame:
-    return _kept(
-        spark, path, "check_target_recent_per_customer",
-        lambda: O.check_target_by_recent(_tables(spark, path), OFFER_RECENT_ROWS, OFFER_FACTOR, scope="customer"),
-    )
+    return O.check_target_by_recent(_tables(spark, path), OFFER_RECENT_ROWS, OFFER_FACTOR, scope="customer")
 
 
 def check_offer_by_period(spark: SparkSession, path: str) -> DataFrame:
@@ -395,7 +389,7 @@ def cross_sell_candidate_groups(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cross_sell_store_skus(spark: SparkSession, path: str) -> DataFrame:
-    return _kept(spark, path, "cross_sell_store_skus", lambda: O.cross_sell_store_skus(_tables(spark, path)))
+    return O.cross_sell_store_skus(_tables(spark, path))
 
 
 def personal_offers(t: Tables) -> DataFrame:
