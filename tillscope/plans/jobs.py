@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.materialize import materialize, scratch_scope
-from tillscope.operators import approx, baskets, customers as C, groups as G, history as H, models, offers as O
+from tillscope.operators import approx, baskets, campaigns, customers as C, groups as G, history as H, models, offers as O
 from tillscope.operators import reports as R, validation as V
+from tillscope.plans import loading
 from tillscope.plans.appending import ReceiptStore, validated_append as _validated_append
 from tillscope.plans.refresh import refresh_customers_report
 from tillscope.sources import storage, text
@@ -99,21 +100,20 @@ def import_dataset(spark: SparkSession, path: str, target: str | None = None) ->
     frames["transactions"] = frames["transactions"].withColumn(
         "transaction_datetime", F.substring(F.col("transaction_datetime").cast("string"), 1, 19).cast("timestamp_ntz")
     )
-    t = Tables(**frames, segments=spark.createDataFrame([], schemas()["segments"]))
-    report = V.validation_report(t, tables=LOAD_ORDER).groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
-    read = reduce(
-        lambda a, b: a.unionByName(b),
-        [frames[n].select(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("rows_read")) for n in LOAD_ORDER],
-    )
-    counts = read.join(report, "table_name", "left").select(
-        "table_name", "rows_read", F.coalesce("violations", F.lit(0)).cast("long").alias("violations")
-    ).checkpoint()
-    loaded = counts.agg(F.sum("violations")).first()[0] == 0
-    if loaded:
-        target = target or storage.output_folder(spark, _tag(path), "warehouse")
-        for n in LOAD_ORDER:
-            frames[n].write.mode("overwrite").parquet(f"{target}/{n}")
-    return counts.withColumn("loaded", F.lit(loaded))
+    return loading.load_together(frames, target or storage.output_folder(spark, _tag(path), "warehouse"))
+
+
+def import_text_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """Load the eight tables from the lines of delimited text files, all or none; counts per table."""
+    files = spark.read.parquet(table_path(path, "dataset_files"))
+    with scratch_scope(spark):
+        return loading.load_text_files(files, storage.output_folder(spark, _tag(path), "text_warehouse"))
+
+
+def load_valid_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Store the rows that break no rule and quarantine the others; counts per table."""
+    with scratch_scope(spark):
+        return loading.load_valid_rows(_tables(spark, path), storage.output_folder(spark, _tag(path), "valid_rows"))
 
 
 def check_formats(spark: SparkSession, path: str) -> DataFrame:
@@ -427,6 +427,21 @@ def offer_coverage(spark: SparkSession, path: str) -> DataFrame:
     return _kept(spark, path, "offer_coverage", lambda: R.offer_coverage(personal_offers(_tables(spark, path))))
 
 
+def offer_redemption_rate(spark: SparkSession, path: str) -> DataFrame:
+    """Share of issued offers that customers redeemed, per offer type and customer segment."""
+    offers = spark.read.parquet(table_path(path, "offer_redemptions"))
+    return _kept(
+        spark, path, "offer_redemption_rate",
+        lambda: campaigns.offer_redemption_rate(offers, C.customers(_tables(spark, path))),
+    )
+
+
+def offer_check_uplift(spark: SparkSession, path: str, window_days: int = 30) -> DataFrame:
+    """Mean receipts before and after an offer, per offer type, for redeemed and unredeemed offers."""
+    offers = spark.read.parquet(table_path(path, "offer_redemptions"))
+    return campaigns.offer_check_uplift(_tables(spark, path), offers, window_days)
+
+
 # --- reports -----------------------------------------------------------------------
 
 
@@ -443,6 +458,11 @@ def segment_store_mix(spark: SparkSession, path: str) -> DataFrame:
     return _kept(spark, path, "segment_store_mix", lambda: R.segment_store_mix(C.customers(_tables(spark, path))))
 
 
+def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    """Customers of each joining month who still buy in later months, and what they spend."""
+    return campaigns.cohort_retention(_tables(spark, path))
+
+
 def store_performance_monthly(spark: SparkSession, path: str) -> DataFrame:
     return R.store_performance_monthly(_tables(spark, path))
 

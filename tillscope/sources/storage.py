@@ -67,3 +67,14 @@ def write_version(df: DataFrame, path: str) -> DataFrame:
     target = f"{path}/v={version}"
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> str:
+    """Write ``tables`` as subfolders of one new version of ``path``; its marker comes last. Returns the version's folder."""
+    taken = [int(n[2:]) for n in subfolders(spark, path) if n.startswith("v=") and n[2:].isdigit()]
+    target = f"{path}/v={max(taken, default=0) + 1}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{target}/{name}")
+    marker, fs = _fs(spark, f"{target}/_SUCCESS")
+    fs.create(marker, False).close()
+    return target

@@ -31,6 +31,8 @@ def _reader(spark: SparkSession, delimiter: str):
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", True)
+        # A character that no text file holds marks NULL, so that quoted empty text stays text.
+        .option("nullValue", "\u0000")
         .option("emptyValue", "")
     )
 
