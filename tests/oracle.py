@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "personal_information", "cards", "sku_groups", "skus", "store_prices", "transactions", "checks",
-    "analysis_date", "segments", "incoming_transactions",
+    "analysis_date", "segments", "incoming_transactions", "offer_redemptions",
 ]
 
 
