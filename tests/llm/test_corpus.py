@@ -169,17 +169,26 @@ def test_vectors_against_all_pairs(spark):
 
 
 def test_language_model_is_a_distribution_and_learns(spark, docs):
-    model = lm.fit(docs)
-    import pyarrow as pa
-
-    plain, shuffled = model.score(pa.array(["the house was with the river", "eht esuoh saw htiw eht revir"]))
-    assert plain > shuffled
-    one_symbol = model.score(pa.array(["", *map(chr, range(0x21, 0x7F))]))
-    assert (10.0 ** one_symbol).sum() <= 1 and np.isfinite(one_symbol).all()
+    unseen = ["the house was with the river", "eht esuoh saw htiw eht revir", "", *map(chr, range(0x21, 0x7F))]
+    asked = spark.createDataFrame([(1000 + i, text, True) for i, text in enumerate(unseen)], "doc_id long, text string, held boolean")
+    both = docs.select("doc_id", "text", F.lit(False).alias("held")).unionByName(asked)
+    scores = {r["doc_id"]: r["score"] for r in lm.score_documents(both, F.col("held")).where("held_out").collect()}
+    assert scores[1000] > scores[1001]
+    one_symbol = np.array([scores[1002 + i] for i in range(len(unseen) - 2)])
+    assert (10.0**one_symbol).sum() <= 1 and np.isfinite(one_symbol).all()
     held = lm.score_documents(docs, F.col("doc_id") % 5 == 0)
     assert held.count() == docs.count() and held.where("score is null or base_score is null or n_known > n_tokens").count() == 0
 
 
+def test_language_model_keeps_every_context(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(30_000)]
+    texts = [(i, " ".join(rng.sample(words, 3000))) for i in range(41)]
+    scored = lm.score_documents(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") == 40)
+    # A word is one of 30,000 (4.5 digits); without its own contexts, seven letters take 9.9.
+    assert scored.where("held_out").first()["score"] / 3000 > -7
+
+
 def test_stages_keep_columns_and_survive_odd_and_empty_tables(spark, docs, tables):
     for start in (docs.withColumn("text_hash", F.lit(1)).withColumn("score", F.lit("a")), docs.limit(0)):
         kept = start

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.materialize import materialize
 from tillscope.llm.words import LOWER, NOT_SPACE, HashIndex, distinct, mix, per_text, pieces, text_bytes, word_hashes
 
 #: The longest context, in symbols; a symbol is a byte of a word, a space after a word, or the end of a text.
@@ -20,6 +22,10 @@ _PIECE = 2 << 20
 _DISCOUNTS = (0.2, 0.5, 0.6, 0.7, 0.75, 0.8, 0.8)
 _STRENGTH = 1.0
 _SWEEPS, _AVERAGED = 8, 4
+#: Contexts shorter than this are sampled in one place, in turns with the longer ones.
+_HEAD, _TURNS = 3, 2
+#: Bytes of text that are scored together, and for which there is one bucket of contexts.
+_PART, _BUCKET = 64 << 20, 8 << 20
 
 
 def _symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,121 +81,169 @@ class _Level:
     """Restaurants of one context length: a dish is a context with the symbol that follows it."""
 
     dishes: np.ndarray
-    direct: np.ndarray  # customers that come from texts, not from longer contexts
     context: np.ndarray  # number of each dish's restaurant
-    names: np.ndarray
+    size: int  # restaurants
     parent: np.ndarray  # of each dish, in the level above
 
 
-def _levels(direct: list[tuple[np.ndarray, np.ndarray]]) -> list[_Level]:
-    dishes = [np.zeros(0, np.uint64)] * (DEPTH + 1)
-    below = np.zeros(0, np.uint64)
-    for depth in range(DEPTH, -1, -1):
-        dishes[depth] = np.unique(np.concatenate([direct[depth][0], _part(below, depth + 1)]))
-        below = dishes[depth]
+def _levels(dishes: np.ndarray, shortest: int, longest: int) -> list[_Level]:
     levels = []
-    for depth, own in enumerate(dishes):
-        counts = np.zeros(len(own))
-        counts[np.searchsorted(own, direct[depth][0])] = direct[depth][1]
-        names, context = np.unique(own >> np.uint64(8), return_inverse=True)
-        parent = np.searchsorted(dishes[depth - 1], _part(own, depth)) if depth else np.zeros(len(own), np.int64)
-        levels.append(_Level(own, counts, context, names, parent))
-    return levels
-
-
-class CharacterModel:
-    """Averaged predictive probabilities of the dishes, and what each restaurant leaves to its parent."""
-
-    def __init__(self, direct: list[tuple[np.ndarray, np.ndarray]], seed: int = 0):
-        levels, random = _levels(direct), np.random.default_rng(seed)
-        chances = [np.full(len(level.dishes), 1 / 256) for level in levels]
-        sums = [np.zeros(len(level.dishes)) for level in levels]
-        tables = [np.minimum(level.direct, 1) for level in levels]
-        for sweep in range(_SWEEPS):
-            customers: list[np.ndarray] = [np.zeros(0)] * len(levels)
-            passed = np.zeros(len(levels[-1].dishes))
-            for depth in range(DEPTH, -1, -1):
-                level, discount = levels[depth], _DISCOUNTS[depth]
-                customers[depth] = level.direct + passed
-                used = np.bincount(level.context, weights=tables[depth], minlength=len(level.names))
-                above = chances[depth - 1][level.parent] if depth else 1 / 256
-                tables[depth] = _seat(customers[depth], (_STRENGTH + discount * used[level.context]) * above, discount, random)
-                passed = np.bincount(level.parent, weights=tables[depth], minlength=len(levels[depth - 1].dishes)) if depth else passed
-            for depth, level in enumerate(levels):
-                discount, size = _DISCOUNTS[depth], len(level.names)
-                total = np.bincount(level.context, weights=customers[depth], minlength=size)
-                left = _STRENGTH + discount * np.bincount(level.context, weights=tables[depth], minlength=size)
-                above = chances[depth - 1][level.parent] if depth else 1 / 256
-                own = customers[depth] - discount * tables[depth] + left[level.context] * above
-                chances[depth] = own / (_STRENGTH + total)[level.context]
-                sums[depth] += chances[depth] * (sweep >= _SWEEPS - _AVERAGED)
-        self._dishes, self._contexts = [], []
-        for depth, level in enumerate(levels):
-            chance = sums[depth] / _AVERAGED
-            above = sums[depth - 1][level.parent] / _AVERAGED if depth else np.full(len(chance), 1 / 256)
-            known, covered = (np.bincount(level.context, weights=x, minlength=len(level.names)) for x in (chance, above))
-            left = np.maximum(1 - known, 1e-12) / np.maximum(1 - covered, 1e-12)  # so that all symbols sum to 1
-            self._dishes.append(self._table(level.dishes, chance))
-            self._contexts.append(self._table(level.names, left))
-
-    @staticmethod
-    def _table(codes: np.ndarray, values: np.ndarray) -> tuple[HashIndex, np.ndarray]:
-        hashes = mix(codes)
-        return HashIndex(hashes), np.log10(values[np.argsort(hashes)]).astype(np.float32)
-
-    def score(self, column: pa.Array) -> np.ndarray:
-        """log10 probability of each text."""
-        codes, scored, first = _symbols(column)
-        places = np.flatnonzero(scored)
-        codes, scores, left = codes[places], np.zeros(len(places)), np.arange(len(places))
-        for depth in range(DEPTH, -1, -1):
-            (dishes, chance), (contexts, rest) = self._dishes[depth], self._contexts[depth]
-            own = _part(codes[left], depth + 1)
-            at = dishes.find(mix(own))
-            scores[left[at >= 0]] += chance[at[at >= 0]]
-            left, own = left[at < 0], own[at < 0]
-            at = contexts.find(mix(own >> np.uint64(8)))
-            scores[left[at >= 0]] += rest[at[at >= 0]]
-        scores[left] += np.log10(1 / 256)
-        return per_text(scores, np.searchsorted(places, first))
-
-
-def _shorter(grams: DataFrame, symbols: int) -> DataFrame:
-    """Counts of the last ``symbols`` symbols."""
-    return grams.select(F.col("gram").bitwiseAND((1 << (8 * symbols)) - 1).alias("gram"), "n").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def fit(docs: DataFrame, text: str = "text", most_contexts: int = 20_000, least: int = 4) -> CharacterModel:
-    """Learn from all texts.
-
-    Of each length, the ``most_contexts`` most frequent contexts at most have a
-    restaurant of their own, and only those that occur ``least`` times; the symbols
-    after others go to the next shorter context.  This bounds the model, which goes
-    to every executor, whatever the size of the corpus.
+    for depth in range(longest, shortest - 1, -1):
+        names, context = np.unique(dishes >> np.uint64(8), return_inverse=True)
+        above, parent = np.unique(_part(dishes, depth), return_inverse=True)
+        levels.append(_Level(dishes, context, len(names), parent))
+        dishes = above
+    return levels[::-1]
+
+
+def _sample(dishes: np.ndarray, direct: np.ndarray, shortest: int, longest: int, base: Callable) -> tuple[np.ndarray, ...]:
+    """(chances, parents, passed): Gibbs sampling of the restaurants with ``shortest`` to ``longest`` symbols of context.
+
+    ``direct`` are the customers of the sorted ``dishes`` of the longest contexts; a
+    dish may have none.  ``base`` gives the probability of dishes above the shortest
+    contexts.  ``chances`` are averaged predictive probabilities of ``dishes``;
+    ``passed`` are the tables that the shortest contexts leave to each of ``parents``.
+    """
+    levels, random = _levels(dishes, shortest, longest), np.random.default_rng(0)
+    parents = np.unique(_part(levels[0].dishes, shortest))
+    chances = [base(parents), *(np.full(len(level.dishes), 1 / 256) for level in levels)]
+    tables = [np.zeros(len(level.dishes)) for level in levels]
+    tables[-1] = np.minimum(direct, 1)
+    customers, average = [direct] * len(levels), np.zeros(len(dishes))
+    for sweep in range(_SWEEPS):
+        passed = direct
+        for i in range(len(levels) - 1, -1, -1):
+            level, discount, customers[i] = levels[i], _DISCOUNTS[shortest + i], passed
+            used = np.bincount(level.context, weights=tables[i], minlength=level.size)
+            new = (_STRENGTH + discount * used[level.context]) * chances[i][level.parent]
+            tables[i] = _seat(customers[i], new, discount, random)
+            passed = np.bincount(level.parent, weights=tables[i], minlength=len(chances[i]))
+        for i, level in enumerate(levels):
+            discount = _DISCOUNTS[shortest + i]
+            total, used = (np.bincount(level.context, weights=x, minlength=level.size) for x in (customers[i], tables[i]))
+            own = customers[i] - discount * tables[i] + (_STRENGTH + discount * used)[level.context] * chances[i][level.parent]
+            chances[i + 1] = own / (_STRENGTH + total)[level.context]
+        average += chances[-1] * (sweep >= _SWEEPS - _AVERAGED)
+    return average / _AVERAGED, parents, passed
+
+
+def _merge(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams in ascending order, with the sums of their counts."""
+    order = np.argsort(grams)
+    grams = grams[order]
+    new = np.flatnonzero(np.diff(grams, prepend=np.uint64(0xFFFFFFFFFFFFFFFF)))
+    return grams[new], np.add.reduceat(counts[order], new) if len(new) else counts
+
+
+def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values))
+
+
+def _flat(batches: list[pa.RecordBatch], name: str) -> np.ndarray:
+    return np.concatenate([b.column(name).flatten().to_numpy(zero_copy_only=False) for b in batches])
+
+
+def _read_grams(rows: DataFrame, buckets: int) -> DataFrame:
+    """(part, bucket, grams, counts): the distinct runs of ``DEPTH + 1`` symbols in the texts of each part.
+
+    ``counts`` are occurrences in training; runs of held-out texts only have 0.  All
+    runs whose contexts end in the same ``_HEAD`` symbols are in one bucket.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", 4 * _PIECE):
-            codes, scored, _ = _symbols(batch.column("text"))
-            ordered = np.sort(_part(codes[scored], DEPTH + 1))
-            new = np.flatnonzero(np.diff(ordered, prepend=np.uint64(0xFFFFFFFFFFFFFFFF)))
-            counts = np.diff(np.append(new, len(ordered)))
-            yield pa.RecordBatch.from_arrays([pa.array(ordered[new].view(np.int64)), pa.array(counts)], ["gram", "n"])
-
-    grams = docs.select(F.col(text).alias("text")).mapInArrow(count, "gram long, n long")
-    grams = grams.groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
-    direct, rest = [], grams
-    context = F.shiftrightunsigned("gram", 8).alias("context")
-    for depth in range(DEPTH, 0, -1):
-        totals = grams.groupBy(context).agg(F.sum("n").alias("total")).where(F.col("total") >= least).checkpoint()
-        often = _frequent(totals, "total", most_contexts)
-        own = rest.select("gram", "n", context).join(often.select("context", F.lit(True).alias("own")), "context", "left").checkpoint()
-        direct.append(own.where("own").select("gram", "n").toPandas())
-        grams = _shorter(grams, depth).checkpoint()
-        rest = _shorter(own.where("own is null"), depth).checkpoint()
-    direct.append(rest.toPandas())
-    direct = [x.sort_values("gram") for x in direct[::-1]]
-    return CharacterModel([(x["gram"].to_numpy(np.int64).view(np.uint64), x["n"].to_numpy(np.float64)) for x in direct])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, counts, part = np.zeros(0, np.uint64), np.zeros(0, np.int64), None
+        for batch in pieces(batches, "text", 2 * _PIECE):
+            part = batch.column("part")[0].as_py()
+            for held_out in (False, True):
+                codes, scored, _ = _symbols(batch.filter(pc.equal(batch.column("held_out"), held_out)).column("text"))
+                ordered = np.sort(_part(codes[scored], DEPTH + 1))
+                new = np.flatnonzero(np.diff(ordered, prepend=np.uint64(0xFFFFFFFFFFFFFFFF)))
+                times = np.diff(np.append(new, len(ordered))) * (not held_out)
+                if len(new):
+                    grams, counts = _merge(np.concatenate([grams, ordered[new]]), np.concatenate([counts, times]))
+        if part is not None:
+            bucket = (mix(_part(grams >> np.uint64(8), _HEAD)) % np.uint64(buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            names, sizes = np.unique(bucket, return_counts=True)
+            lists = [_lists(x[order], np.cumsum(sizes)) for x in (grams.view(np.int64), counts)]
+            columns = [pa.array(np.full(len(names), part, np.int32)), pa.array(names), *lists]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "bucket", "grams", "counts"])
+
+    return rows.select("part", "held_out", "text").mapInArrow(run, "part int, bucket int, grams array<long>, counts array<long>")
+
+
+def _body(bucket: pa.RecordBatch, head: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
+    """(grams, chances, parents, passed) of the restaurants with ``_HEAD`` or more symbols of context in one bucket."""
+    grams, counts = _flat([bucket], "grams").view(np.uint64), _flat([bucket], "counts")
+    known, chance = head
+
+    def base(dishes: np.ndarray) -> np.ndarray:
+        return chance[np.searchsorted(known, dishes)] if len(known) else np.full(len(dishes), 1 / 256)
+
+    return grams, *_sample(grams, counts.astype(np.float64), _HEAD, DEPTH, base)
+
+
+def _fit_head(merged: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """(dishes, chances) of the contexts shorter than ``_HEAD``, of which an alphabet has a bounded number.
+
+    The longer contexts and these are sampled in turns, each given the other's state.
+    """
+    head = np.zeros(0, np.uint64), np.zeros(0)
+    for _ in range(_TURNS):
+
+        def run(batches: Iterator[pa.RecordBatch], head: tuple = head) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i in range(batch.num_rows):
+                    _, _, parents, passed = _body(batch.slice(i, 1), head)
+                    yield pa.RecordBatch.from_arrays([pa.array(parents.view(np.int64)), pa.array(passed)], ["dish", "n"])
+
+        passed = merged.mapInArrow(run, "dish long, n double").groupBy("dish").agg(F.sum("n").alias("n")).toPandas().sort_values("dish")
+        dishes = passed["dish"].to_numpy(np.int64).view(np.uint64)
+        if len(dishes):
+            head = dishes, _sample(dishes, passed["n"].to_numpy(np.float64), 0, _HEAD - 1, lambda x: np.full(len(x), 1 / 256))[0]
+    return head
+
+
+def _chances(rows: DataFrame, buckets: int) -> DataFrame:
+    """(part, grams, chances): log10 probabilities, learned from all training texts, of the runs of symbols in each part.
+
+    A restaurant needs only the longer contexts that end in its own, so each bucket
+    is seated in one task; what it leaves to shorter contexts is summed over buckets.
+    """
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if own := [b for b in batches if b.num_rows]:
+            every = _flat(own, "grams").view(np.uint64)
+            grams, counts = _merge(every, _flat(own, "counts"))
+            parts = np.concatenate([b.column("part").to_numpy() for b in own])
+            sizes = np.concatenate([pc.list_value_length(b.column("grams")).to_numpy() for b in own]).astype(np.int64)
+            steps = np.diff(np.searchsorted(grams, every), prepend=0).astype(np.int32)
+            columns = [_lists(x, np.array([len(x)])) for x in (grams.view(np.int64), counts, parts, sizes, steps)]
+            yield pa.RecordBatch.from_arrays(columns, ["grams", "counts", "parts", "sizes", "steps"])
+
+    # One row per bucket; ``steps`` lead from gram to gram through those of its first part, then of the next.
+    schema = "grams array<long>, counts array<long>, parts array<int>, sizes array<long>, steps array<int>"
+    merged = materialize(_read_grams(rows, buckets).repartitionById(buckets, F.col("bucket")).mapInArrow(merge, schema))
+    head = rows.sparkSession.sparkContext.broadcast(_fit_head(merged.select("grams", "counts")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                bucket = batch.slice(i, 1)
+                grams, chances, *_ = _body(bucket, head.value)
+                at, ends = np.cumsum(_flat([bucket], "steps"), dtype=np.int64), np.cumsum(_flat([bucket], "sizes"))
+                lists = [_lists(x[at], ends) for x in (grams.view(np.int64), np.log10(chances).astype(np.float32))]
+                yield pa.RecordBatch.from_arrays([pa.array(_flat([bucket], "parts")), *lists], ["part", "grams", "chances"])
+
+    return merged.mapInArrow(run, "part int, grams array<long>, chances array<float>")
+
+
+def _score(column: pa.Array, index: HashIndex, chances: np.ndarray) -> np.ndarray:
+    """log10 probability of each text; ``chances`` are in the order of the index."""
+    codes, scored, first = _symbols(column)
+    places = np.flatnonzero(scored)
+    found = chances[index.find(mix(_part(codes[places], DEPTH + 1)))].astype(np.float64)
+    return per_text(found, np.searchsorted(places, first))
 
 
 def _frequent(counted: DataFrame, count: str, most: int) -> DataFrame:
@@ -224,6 +278,10 @@ def score_documents(
     ``score`` the log10 probability of the same words and end, letter by letter, by
     the Pitman-Yor model.  Repeated rows stay repeated.
 
+    Every context of up to ``DEPTH`` symbols has a restaurant, so the model grows with
+    the corpus.  Texts are dealt into parts, and each part is scored with the
+    probabilities of the runs of symbols that occur in it.
+
     Counts of the at most ``common_words`` most frequent words are looked up while
     texts are read; the other words are joined with the table of counts.
     """
@@ -231,17 +289,40 @@ def score_documents(
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).alias("text"))
     training = rows.where("not held_out")
     words = count_words(training).checkpoint()
-    n_texts, (n_words, n_kinds) = training.count(), words.agg(F.sum("n"), F.count(F.lit(1))).first()
+    n_texts, n_bytes = rows.agg(F.count_if(~F.col("held_out")), F.sum(F.octet_length("text"))).first()
+    n_words, n_kinds = words.agg(F.sum("n"), F.count(F.lit(1))).first()
     tokens, kinds = (n_words or 0) + n_texts, n_kinds + (n_texts > 0)
     common = _frequent(words, "n", common_words).toPandas()
     hashes = common["word"].to_numpy(np.int64).view(np.uint64)
     known = (HashIndex(hashes), np.log10(common["n"].to_numpy(np.float64)[np.argsort(hashes)] + 1))
-    shared = spark.sparkContext.broadcast((known, fit(training)))
+    shared = spark.sparkContext.broadcast(known)
+    parts, buckets = (max(8, (n_bytes or 0) // size) for size in (_PART, _BUCKET))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
+    chances = _chances(rows.repartitionById(parts, F.col("part")), buckets)
+    rows = rows.unionByName(chances, allowMissingColumns=True).repartitionById(parts, F.col("part"))
+    rows = rows.sortWithinPartitions(F.col("grams").isNull())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (index, logs), model = shared.value
+        model = None
+
+        def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """The rows with texts; the model is read from those before them."""
+            nonlocal model
+            learned = []
+            for batch in batches:
+                is_text = pc.is_null(batch.column("grams"))
+                if model is None:
+                    learned.append(batch.filter(pc.invert(is_text)).select(["grams", "chances"]))
+                if (batch := batch.filter(is_text)).num_rows:
+                    if model is None:
+                        hashes = mix(_flat(learned, "grams").view(np.uint64))
+                        model = HashIndex(hashes), _flat(learned, "chances")[np.argsort(hashes)]
+                        learned.clear()
+                    yield batch
+
+        index, logs = shared.value
         row = TaskContext.get().partitionId() << 40
-        for batch in pieces(batches, "text", _PIECE):
+        for batch in pieces(texts(batches), "text", _PIECE):
             own, first = word_hashes(batch.column("text"), NOT_SPACE)
             at = index.find(own)
             found = at >= 0
@@ -251,7 +332,7 @@ def score_documents(
             )
             columns = [np.arange(row, row + batch.num_rows), np.diff(first) + 1, per_text(found.astype(np.int64), first), base]
             row += batch.num_rows
-            columns = [*(pa.array(c) for c in columns), pa.array(model.score(batch.column("text"))), rare]
+            columns = [*(pa.array(c) for c in columns), pa.array(_score(batch.column("text"), *model)), rare]
             names = ["row", "n_tokens", "n_known", "base", "score", "rare"]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *columns], ["doc_id", "held_out", *names])
 
