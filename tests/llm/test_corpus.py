@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tillscope.llm import language, lm, token_ids
 from tillscope.llm.embeddings import close_vectors
-from tillscope.llm.licenses import scan
+from tillscope.llm.licenses import rules, scan
 from tillscope.llm.mixing import mix_sources
 from tillscope.llm.overlap import find_overlaps
 from tillscope.llm.passages import shared_passages
@@ -153,6 +153,46 @@ def test_licenses(spark):
     assert found[2]["detections"][0]["label"] == "apache-2.0" and not found[3]["places"] and not found[4]["places"]
 
 
+def _matches(parsed):
+    """Texts that match a parsed pattern: every alternative, with and without its optional parts."""
+    texts = [""]
+    for kind, value in parsed:
+        name = str(kind)
+        if name == "LITERAL":
+            own = [chr(value)]
+        elif name == "BRANCH":
+            own = [text for branch in value[1] for text in _matches(branch)]
+        elif name == "SUBPATTERN":
+            own = _matches(value[3])
+        elif name in ("MAX_REPEAT", "MIN_REPEAT"):
+            own = [""] * (value[0] == 0) + _matches(value[2]) * (value[0] > 0 or value[1] == 1)
+        elif name == "IN":
+            own = [" "] if any(str(part) == "CATEGORY" for part, _ in value) else [chr(code) for _, code in value]
+        else:
+            own = [""]
+        texts = [text + more for text in texts for more in own]
+    return texts
+
+
+def test_every_alternative_of_a_license_rule_holds_a_keyword():
+    for rule in rules():
+        made = [text for text in _matches(re._parser.parse(rule.pattern.pattern, re.IGNORECASE)) if rule.pattern.search(text)]
+        assert made and all(any(keyword in text.lower() for keyword in rule.keywords) for text in made), rule.label
+
+
+def test_licenses_by_full_name_or_acronym(spark):
+    names = {
+        "SIL Open Font License 1.1": "ofl-1.1",
+        "European Union Public Licence 1.2": "eupl-1.2",
+        "Open Software License 3.0": "osl-3.0",
+        "PSF License 2": "psf-2.0",
+        "FreeBSD License": "bsd-2-clause",
+        "\u201cISC License\u201d": "isc",
+    }
+    found = scan(spark.createDataFrame(list(enumerate(names)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: [d["label"] for d in r["detections"]] for r in found} == {i: [x] for i, x in enumerate(names.values())}
+
+
 def test_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(30, 8))

@@ -1,8 +1,9 @@
 """Signatures of common licenses.
 
-One license per line: its SPDX id, then two signatures, each a keyword and a
-regular expression.  The first finds the license by name, the second by a
-sentence of its own text.  Expressions ignore case, and a space in them stands
+One license per line: its SPDX id, then two signatures, each keywords (parted by
+slashes) and a regular expression, of which every match holds one of the
+keywords.  The first finds the license by name, the second by a sentence of its
+own text.  Expressions ignore case, and a space in them stands
 for any white space and comment marks.  More specific licenses stand before
 those whose names theirs contain.
 """
@@ -46,8 +47,8 @@ CDDL-1.1 | cddl | cddl,? (?:version |v)?1\.1 | distribution | common development
 CDDL-1.0 | cddl | cddl,? (?:version |v)?1\.0 | distribution | common development and distribution license \(?cddl\)? version 1\.0
 CPL-1.0 | common | common public license,? (?:version |v)?1\.0 | common | accompanying program is provided under the terms of this common public license
 IPL-1.0 | ibm | ibm public license,? (?:version |v)?1\.0 | ibm | accompanying program is provided under the terms of this ibm public license
-EUPL-1.2 | eupl | (?:eupl|european union public licen[cs]e),? (?:version |v\.? ?)?1\.2 | european | european union public licen[cs]e v\. ?1\.2
-EUPL-1.1 | eupl | (?:eupl|european union public licen[cs]e),? (?:version |v\.? ?)?1\.1 | european | european union public licen[cs]e v\. ?1\.1
+EUPL-1.2 | eupl/european | (?:eupl|european union public licen[cs]e),? (?:version |v\.? ?)?1\.2 | european | european union public licen[cs]e v\. ?1\.2
+EUPL-1.1 | eupl/european | (?:eupl|european union public licen[cs]e),? (?:version |v\.? ?)?1\.1 | european | european union public licen[cs]e v\. ?1\.1
 CC0-1.0 | cc0 | cc0 1\.0(?: universal)? | creativecommons | creativecommons\.org/publicdomain/zero/1\.0
 CC-BY-NC-SA-4.0 | creative | creative commons attribution[- ]noncommercial[- ]sharealike 4\.0 | creativecommons | creativecommons\.org/licenses/by-nc-sa/4\.0
 CC-BY-NC-ND-4.0 | creative | creative commons attribution[- ]noncommercial[- ]noderivatives 4\.0 | creativecommons | creativecommons\.org/licenses/by-nc-nd/4\.0
@@ -60,12 +61,12 @@ CC-BY-3.0 | creative | creative commons attribution 3\.0 | creativecommons | cre
 Unlicense | unlicense | (?:the )?unlicense | unencumbered | this is free and unencumbered software released into the public domain
 WTFPL | wtfpl | wtfpl(?: version 2)? | fuck | do what the fuck you want to public license
 Zlib | zlib | (?:the )?zlib(?:/libpng)? license | misrepresented | the origin of this software must not be misrepresented
-libpng-2.0 | libpng | png reference library license version 2 | libpng | libpng is supplied as is\. the contributing authors
+libpng-2.0 | png | png reference library license version 2 | libpng | libpng is supplied as is\. the contributing authors
 BSL-1.0 | boost | boost software license,? (?:- )?(?:version |v)?1\.0 | boost | boost\.org/license_1_0
-PSF-2.0 | python | (?:python software foundation|psf) license,? (?:version |v)?2 | python | agreement is between the python software foundation
+PSF-2.0 | python/psf | (?:python software foundation|psf) license,? (?:version |v)?2 | python | agreement is between the python software foundation
 Artistic-2.0 | artistic | (?:the )?artistic license,? (?:version |v)?2\.0 | artistic | this artistic license[^.]{0,80}standard version
 Artistic-1.0 | artistic | (?:the )?artistic license,? (?:version |v)?1\.0 | artistic | state the conditions under which a package may be copied[^.]{0,200}artistic
-OFL-1.1 | ofl | (?:sil )?(?:ofl|open font license),? (?:version |v)?1\.1 | font | licensed under the sil open font license, version 1\.1
+OFL-1.1 | ofl/font | (?:sil )?(?:ofl|open font license),? (?:version |v)?1\.1 | font | licensed under the sil open font license, version 1\.1
 PostgreSQL | postgresql | postgresql licen[cs]e | postgresql | postgresql database management system \(formerly known as postgres
 PHP-3.01 | php | php license,? (?:version |v)?3\.01 | php | this product includes php software, freely available
 Ruby | ruby | (?:the )?ruby license | ruby | ruby is copyrighted free software by yukihiro matsumoto
@@ -74,7 +75,7 @@ OpenSSL | openssl | openssl license | openssl | developed by the openssl project
 curl | curl | (?:the )?curl license | curl | copyright[^.]{0,60}daniel stenberg[^.]{0,80}curl
 NCSA | ncsa | (?:university of illinois/)?ncsa open source license | illinois | neither the names of[^.]{0,80}university of illinois
 AFL-3.0 | academic | academic free license,? (?:version |v\.? ?)?3\.0 | academic | licensed under the academic free license version 3\.0
-OSL-3.0 | osl | (?:osl|open software license),? (?:version |v\.? ?)?3\.0 | open | licensed under the open software license version 3\.0
+OSL-3.0 | osl/software | (?:osl|open software license),? (?:version |v\.? ?)?3\.0 | open | licensed under the open software license version 3\.0
 MS-PL | microsoft | microsoft public license(?: \(ms-pl\))? | ms | ms-pl license
 MS-RL | microsoft | microsoft reciprocal license(?: \(ms-rl\))? | ms | ms-rl license
 Unicode-3.0 | unicode | unicode license (?:version |v)?3 | unicode | unicode data files and any associated documentation

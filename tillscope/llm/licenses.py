@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.license_rules import LICENSES
-from tillscope.llm.words import LETTERS_DIGITS, HashIndex, pieces, word_hashes
+from tillscope.llm.words import LETTERS_DIGITS, pieces, word_hashes
 
 #: Phrases that name a family of licenses, and its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -23,7 +23,7 @@ SPDX, SENTENCE, NAME, PHRASE = 1.0, 0.95, 0.8, 0.5
 
 class Rule(NamedTuple):
     label: str
-    keyword: str
+    keywords: tuple[str, ...]  # each match holds one of them
     pattern: re.Pattern
     score: float
 
@@ -37,21 +37,29 @@ def _pattern(text: str) -> re.Pattern:
 def rules() -> list[Rule]:
     """All signature rules in order of priority: SPDX tags first, then sentences, then names."""
     rows = [[field.strip() for field in line.split(" | ")] for line in LICENSES.strip().splitlines()]
-    tags = [Rule(name.lower(), "spdx", _pattern(r"spdx-license-identifier:\s*" + re.escape(name) + r"(?![\w.+-])"), SPDX) for name, *_ in rows]
-    sentences = [Rule(name.lower(), keyword, _pattern(text), SENTENCE) for name, _, _, keyword, text in rows]
-    names = [Rule(name.lower(), keyword, _pattern(text + r"(?![\w])"), NAME) for name, keyword, text, _, _ in rows]
+    tags = [Rule(name.lower(), ("spdx",), _pattern(r"spdx-license-identifier:\s*" + re.escape(name) + r"(?![\w.+-])"), SPDX) for name, *_ in rows]
+    sentences = [Rule(name.lower(), tuple(keywords.split("/")), _pattern(text), SENTENCE) for name, _, _, keywords, text in rows]
+    names = [Rule(name.lower(), tuple(keywords.split("/")), _pattern(text + r"(?![\w])"), NAME) for name, keywords, text, _, _ in rows]
     return tags + sentences + names
 
 
-def detect(text: str, keywords: set[str]) -> list[tuple[int, int, str, float]]:
-    """(start, end, label, score) of the detections in a text that holds these keywords.
+@lru_cache(maxsize=1)
+def _keywords() -> list[str]:
+    return sorted({keyword for rule in rules() for keyword in rule.keywords})
+
+
+def detect(text: str) -> list[tuple[int, int, str, float]]:
+    """(start, end, label, score) of the detections in a text.
 
-    Rules whose keyword is missing are not tried.  A detection is dropped if one
-    of a rule with higher priority covers its whole interval.
+    Rules are tried only where one of their keywords occurs, also inside a longer
+    word.  A detection is dropped if one of a rule with higher priority covers its
+    whole interval.
     """
+    lowered = text.lower()
+    present = {keyword for keyword in _keywords() if keyword in lowered}
     found: list[tuple[int, int, str, float]] = []
     for rule in rules():
-        if rule.keyword in keywords:
+        if not present.isdisjoint(rule.keywords):
             own = [(m.start(), m.end(), rule.label, rule.score) for m in rule.pattern.finditer(text)]
             found += [x for x in own if not any(s <= x[0] and x[1] <= e for s, e, *_ in found)]
     return found
@@ -61,13 +69,6 @@ def _hash(words: list[str]) -> np.ndarray:
     return word_hashes(pa.array([" ".join(words)]), LETTERS_DIGITS)[0]
 
 
-@lru_cache(maxsize=1)
-def _keywords() -> tuple[HashIndex, dict[int, str]]:
-    words = sorted({rule.keyword for rule in rules()})
-    index = HashIndex(_hash(words))
-    return index, dict(zip(index.find(_hash(words)).tolist(), words, strict=True))
-
-
 _FOUND = (
     "n_words long, places array<struct<word:long,label:string>>, detections array<struct<start:long,end:long,label:string,score:double>>"
 )
@@ -83,7 +84,6 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, names = _keywords()
         phrases = [(_hash([phrase]), label) for phrase, label in PHRASES.items()]
         for batch in pieces(batches, "text"):
             hashes, first = word_hashes(batch.column("text"), LETTERS_DIGITS)
@@ -96,16 +96,8 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
                 fits = at + len(words) <= first[owner + 1]
                 for i, word in zip(owner[fits].tolist(), (at - first[owner])[fits].tolist(), strict=True):
                     places[i].append({"word": word, "label": label})
-            keyword = index.find(hashes)
-            at = np.flatnonzero(keyword >= 0)
-            owner = np.searchsorted(first, at, side="right") - 1
-            present: dict[int, set[str]] = {}
-            for i, k in np.unique(np.stack([owner, keyword[at]], axis=1), axis=0).tolist():
-                present.setdefault(i, set()).add(names[k])
-            detections: list[list[dict]] = [[] for _ in range(batch.num_rows)]
-            for i, own in present.items():
-                fields = ("start", "end", "label", "score")
-                detections[i] = [dict(zip(fields, x, strict=True)) for x in detect(batch.column("text")[i].as_py(), own)]
+            fields = ("start", "end", "label", "score")
+            detections = [[dict(zip(fields, x, strict=True)) for x in detect(text or "")] for text in batch.column("text").to_pylist()]
             types = [pa.struct([("word", pa.int64()), ("label", pa.string())])]
             types.append(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("label", pa.string()), ("score", pa.float64())]))
             found = [pa.array(x, pa.list_(t)) for x, t in zip((places, detections), types, strict=True)]
