@@ -16,7 +16,7 @@ from tillscope.llm.embeddings import close_vectors
 from tillscope.llm.licenses import rules, scan
 from tillscope.llm.mixing import mix_sources
 from tillscope.llm.overlap import find_overlaps
-from tillscope.llm.passages import shared_passages
+from tillscope.llm.passages import SIMILAR, shared_passages, tune_bands
 from tillscope.llm.simhash import close_fingerprints, near_duplicates
 from tillscope.llm.token_counts import count_tokens
 
@@ -146,6 +146,11 @@ def test_shared_passage_is_found_and_removed_once(docs, rows):
     assert found[41]["n_removed"] >= 20 and found[5]["n_shared"] == 0
 
 
+@pytest.mark.parametrize("rows", [1, 2, 4, 8])
+def test_bands_find_a_single_similar_paragraph(rows):
+    assert 1 - (1 - 0.8**rows) ** tune_bands(SIMILAR, rows) >= 0.99
+
+
 def test_licenses(spark):
     texts = [(1, "See the MIT License. MIT license"), (2, "SPDX-License-Identifier: Apache-2.0"), (3, None), (4, "mit\nlicenses")]
     found = {r["doc_id"]: r for r in scan(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
