@@ -146,6 +146,16 @@ def test_shared_passage_is_found_and_removed_once(docs, rows):
     assert found[41]["n_removed"] >= 20 and found[5]["n_shared"] == 0
 
 
+@pytest.mark.parametrize("length", [51, 60, 130])
+def test_whole_shared_passage_is_removed(spark, length):
+    own = [" ".join(f"{name}{i}" for i in range(90)) for name in "abcd"]
+    passage = " ".join(f"p{i}" for i in range(length))
+    texts = [(1, f"{own[0]} {passage} {own[1]}"), (2, f"{own[2]} {passage}"), (3, f"{passage} {own[3]}")]
+    found = {r["doc_id"]: r for r in shared_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert [found[i]["n_shared"] for i in (1, 2, 3)] == [length] * 3
+    assert [found[i]["removed"] for i in (1, 2, 3)] == [[], [(90, 90 + length)], [(0, length)]]
+
+
 @pytest.mark.parametrize("rows", [1, 2, 4, 8])
 def test_bands_find_a_single_similar_paragraph(rows):
     assert 1 - (1 - 0.8**rows) ** tune_bands(SIMILAR, rows) >= 0.99
