@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope.functions.materialize import materialize
+from tillscope.llm.alignment import add_rare_links, align, count_links
 from tillscope.llm.embeddings import close_vectors
 from tillscope.llm.language import fit, identify
 from tillscope.llm.licenses import PHRASE, scan
@@ -134,3 +136,12 @@ def document_language_model_scores(spark: SparkSession, path: str) -> DataFrame:
 def embedding_links(spark: SparkSession, path: str) -> DataFrame:
     """Near duplicates of every embedding, whatever its label."""
     return close_vectors(_table(spark, path, "embeddings"))
+
+
+def tokenizer_alignment(spark: SparkSession, path: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common its links are in the corpus."""
+    docs, files = _table(spark, path, "documents"), [tokenizer_file(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    links = materialize(count_links(docs, *files))
+    found = align(docs, links, *files).withColumn("row", F.monotonically_increasing_id())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return add_rare_links(materialize(found.withColumn("groups_sha256", digest).drop("groups")), links)
