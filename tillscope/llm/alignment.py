@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -50,13 +50,13 @@ class _Spelling:
 
 def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.array([len(x) for x in lists], np.int64)
-    return np.fromiter((i for x in lists for i in x), np.int64, int(sizes.sum())), sizes
+    return np.fromiter(chain.from_iterable(lists), np.int64, int(sizes.sum())), sizes
 
 
 class _Aligner:
-    """Alignments of segments; those met before are kept, up to a bounded number."""
+    """Alignments of segments; the first ``_REMEMBERED`` are kept.  ``show`` says whether to spell out their groups."""
 
-    def __init__(self, byte_file: str, piece_file: str):
+    def __init__(self, byte_file: str, piece_file: str, show: bool):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
@@ -70,9 +70,8 @@ class _Aligner:
         spelled = [self._b.id_to_piece(i) for i in range(n)]
         spelled = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace(_SPACE, " ").encode() for i, p in enumerate(spelled)]
         self._spell_a, self._spell_b, self.width = _Spelling(plain), _Spelling(spelled), n
-        self._forget()
-
-    def _forget(self) -> None:
+        self._most = max(len(names), n)
+        self._shown = np.array([f"{i}{mark}" for mark in ",|;" for i in range(self._most)], object) if show else None
         self._known: dict[int, int] = {}
         #: One row a segment: whether it is lossless, tokens of A and of B, groups, links.
         self.counts = np.zeros((0, 5), np.int64)
@@ -82,14 +81,13 @@ class _Aligner:
 
     def rows(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The row of each segment ``data[starts[i]:ends[i]]`` (hashes distinct), valid until the next call."""
-        names = hashes.tolist()
-        if len(self._known) + len(names) > _REMEMBERED:
-            self._forget()
+        kept, names = len(self._known), hashes.tolist()
+        self.counts, self.texts, self.links = self.counts[:kept], self.texts[:kept], self.links[: int(self.counts[:kept, 4].sum())]
         rows = np.array([self._known.get(name, -1) for name in names], np.int64)
         new = np.flatnonzero(rows < 0)
         if len(new):
-            rows[new] = len(self.texts) + np.arange(len(new))
-            self._known.update((names[i], row) for i, row in zip(new.tolist(), rows[new].tolist(), strict=True))
+            rows[new] = kept + np.arange(len(new))
+            self._known.update((names[i], kept + k) for k, i in enumerate(new[: _REMEMBERED - kept].tolist()))
             self._align([data[s:e].tobytes() for s, e in zip(starts[new].tolist(), ends[new].tolist(), strict=True)])
         return rows
 
@@ -105,7 +103,7 @@ class _Aligner:
         start_a, start_b = end_a - self._spell_a.sizes[a], end_b - self._spell_b.sizes[b]
 
         start, end, side = np.concatenate([start_a, start_b]), np.concatenate([end_a, end_b]), np.repeat([0, 1], [len(a), len(b)])
-        order = np.lexsort((side, start))
+        order = np.argsort(2 * start + side, kind="stable")  # by start, A before B
         reach = np.maximum.accumulate(end[order])
         opens = np.ones(len(order), bool)
         opens[1:] = start[order[1:]] >= reach[:-1]
@@ -120,13 +118,15 @@ class _Aligner:
         left, right = left[together], right[together]
 
         of_a, of_b = np.repeat(np.arange(len(plain)), size_a), np.repeat(np.arange(len(plain)), size_b)
-        shown = np.lexsort((start, side, group))
-        closes = np.ones(len(shown), bool)
-        closes[:-1] = (np.diff(group[shown]) != 0) | (np.diff(side[shown]) != 0)
-        marks = np.where(closes, np.where(side[shown] == 0, "|", ";"), ",").tolist()
-        tokens = [f"{i}{mark}" for i, mark in zip(np.concatenate([a, b])[shown].tolist(), marks, strict=True)]
-        bounds = np.append(0, np.cumsum(size_a + size_b)).tolist()
-        self.texts += ["".join(tokens[lo:hi])[:-1] for lo, hi in pairwise(bounds)]
+        if self._shown is None:
+            self.texts += [""] * len(plain)
+        else:
+            part = 2 * group + side  # first A's tokens of a group, then B's
+            shown = np.argsort(part, kind="stable")
+            closes = np.diff(part[shown], append=-1) != 0
+            tokens = self._shown[np.concatenate([a, b])[shown] + self._most * closes * (1 + side[shown])].tolist()
+            bounds = np.append(0, np.cumsum(size_a + size_b)).tolist()
+            self.texts += ["".join(tokens[lo:hi])[:-1] for lo, hi in pairwise(bounds)]
         groups = np.bincount(np.concatenate([of_a, of_b])[order[opens]], minlength=len(plain))
         counts = [whole, size_a, size_b, groups, np.bincount(of_a[left], minlength=len(plain))]
         self.counts = np.concatenate([self.counts, np.stack(counts, axis=1)])
@@ -146,8 +146,8 @@ class _Aligner:
 
 
 @lru_cache(maxsize=1)
-def _aligner(byte_file: str, piece_file: str) -> _Aligner:
-    return _Aligner(byte_file, piece_file)
+def _aligner(byte_file: str, piece_file: str, show: bool) -> _Aligner:
+    return _Aligner(byte_file, piece_file, show)
 
 
 def _segments(column: pa.Array, aligner: _Aligner) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -188,7 +188,7 @@ def count_links(docs: DataFrame, byte_file: str, piece_file: str, text: str = "t
         def packed() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(links), pa.array(sums), pa.array(links % aligner.width)], ["link", "n", "b"])
 
-        aligner = _aligner(byte_file, piece_file)
+        aligner = _aligner(byte_file, piece_file, False)
         links, sums = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in pieces(batches, "text", _PIECE):
             rows, which, first, whole = _segments(batch.column("text"), aligner)
@@ -239,7 +239,7 @@ def align(docs: DataFrame, links: DataFrame, byte_file: str, piece_file: str, do
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(links))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, (known, n, best) = _aligner(byte_file, piece_file), frequent.value
+        aligner, (known, n, best) = _aligner(byte_file, piece_file, True), frequent.value
         index = HashIndex(mix(known))
         for batch in pieces(batches, "text", _PIECE):
             rows, which, first, whole = _segments(batch.column("text"), aligner)

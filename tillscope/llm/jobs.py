@@ -19,6 +19,7 @@ from tillscope.llm.embeddings import close_vectors
 from tillscope.llm.language import fit, identify
 from tillscope.llm.licenses import PHRASE, scan
 from tillscope.llm.lm import score_documents
+from tillscope.llm.main_text import extract_main_text
 from tillscope.llm.mixing import mix_sources
 from tillscope.llm.overlap import find_overlaps
 from tillscope.llm.passages import shared_passages
@@ -145,3 +146,8 @@ def tokenizer_alignment(spark: SparkSession, path: str) -> DataFrame:
     found = align(docs, links, *files).withColumn("row", F.monotonically_increasing_id())
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return add_rare_links(materialize(found.withColumn("groups_sha256", digest).drop("groups")), links)
+
+
+def page_main_text(spark: SparkSession, path: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    return extract_main_text(_table(spark, path, "pages")).withColumn("n_chars", F.length("text").cast("long"))
