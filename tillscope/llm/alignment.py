@@ -26,6 +26,7 @@ _REMEMBERED = 400_000
 #: Links whose totals every task holds; the totals of all others are joined.
 FREQUENT = 1 << 18
 _TALLIED = 1 << 20
+_AT_ONCE = 1 << 15
 _SPACE = "▁"
 
 
@@ -88,7 +89,9 @@ class _Aligner:
         if len(new):
             rows[new] = kept + np.arange(len(new))
             self._known.update((names[i], kept + k) for k, i in enumerate(new[: _REMEMBERED - kept].tolist()))
-            self._align([data[s:e].tobytes() for s, e in zip(starts[new].tolist(), ends[new].tolist(), strict=True)])
+            for lo in range(0, len(new), _AT_ONCE):
+                some = new[lo : lo + _AT_ONCE]
+                self._align([data[s:e].tobytes() for s, e in zip(starts[some].tolist(), ends[some].tolist(), strict=True)])
         return rows
 
     def _align(self, segments: list[bytes]) -> None:
