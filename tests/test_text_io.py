@@ -2,6 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.small_shop import small_shop
 from tillscope.sources import text
@@ -41,6 +42,21 @@ def test_tsv_reads_day_first_dates(spark, scratch):
     assert rows[1]["transaction_datetime"] is None
 
 
+def test_many_tasks_read_one_file_of_receipts(spark, scratch):
+    path = f"{scratch}/tx.tsv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("transaction_id\tcustomer_card_id\ttransaction_summ\ttransaction_datetime\ttransaction_store_id\n")
+        f.writelines(f"{i}\t11\t1.5\t2.3.2021 4:05:06\t1\n" for i in range(5000))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    try:
+        rows = text.import_tsv(spark, "transactions", path)
+        assert rows.select(F.spark_partition_id()).distinct().count() > 3
+        assert sorted(r[0] for r in rows.select("transaction_id").collect()) == list(range(5000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_bad_field_fails_the_file(spark, scratch):
     path = f"{scratch}/bad.tsv"
     with open(path, "w", encoding="utf-8") as f:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import dataclasses
 import datetime as dt
+import functools
 import os
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,25 +27,31 @@ TABLE_NAMES = [
 ]
 
 
-@dataclasses.dataclass(frozen=True)
 class Tables:
-    """The nine tables of the loyalty data model, as typed DataFrames."""
+    """The nine tables of the loyalty data model, as typed DataFrames.
 
-    personal_information: DataFrame
-    cards: DataFrame
-    sku_groups: DataFrame
-    skus: DataFrame
-    store_prices: DataFrame
-    transactions: DataFrame
-    checks: DataFrame
-    analysis_date: DataFrame
-    segments: DataFrame
+    Each is an attribute.  A table given as a function is opened when it is first
+    used, so that a report looks only at the tables it reads.
+    """
 
-    def replace(self, **changes: DataFrame) -> "Tables":
-        return dataclasses.replace(self, **changes)
+    def __init__(self, **frames: DataFrame | Callable[[], DataFrame]):
+        if unknown := set(frames) - set(TABLE_NAMES):
+            raise TypeError(f"no such table: {', '.join(sorted(unknown))}")
+        self._frames = frames
 
     def get(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        frame = self._frames[name]
+        if not isinstance(frame, DataFrame):
+            frame = self._frames[name] = frame()
+        return frame
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLE_NAMES:
+            raise AttributeError(name)
+        return self.get(name)
+
+    def replace(self, **changes: DataFrame) -> Tables:
+        return Tables(**{**self._frames, **changes})
 
     @property
     def spark(self) -> SparkSession:
@@ -54,9 +61,7 @@ class Tables:
 def table_path(root: str, name: str) -> str:
     """Location of a stored table: ``<root>/<name>.parquet``, or ``<root>/<name>`` as a folder."""
     candidate = os.path.join(root, f"{name}.parquet")
-    if root.startswith(("s3:", "s3a:", "gs:", "abfs:", "hdfs:", "dbfs:")) or os.path.exists(candidate):
-        return candidate
-    return os.path.join(root, name)
+    return candidate if _exists(SparkSession.active(), candidate) else os.path.join(root, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -83,20 +88,15 @@ def _holds(declared: DataType, stored: DataType) -> bool:
 
 
 def load_tables(spark: SparkSession, root: str, segments: DataFrame | None = None) -> Tables:
-    """Load the nine tables stored under ``root``.
+    """The nine tables stored under ``root``; each is checked against its declared schema when it is first used.
 
     ``segments`` defaults to the stored table when present, else to the 27
     label combinations with their standard ids.
     """
-    frames = {}
-    for name in TABLE_NAMES:
-        if name == "segments" and segments is not None:
-            frames[name] = segments
-            continue
-        if name == "segments" and not _exists(spark, table_path(root, name)):
-            frames[name] = default_segments(spark)
-            continue
-        frames[name] = read_table(spark, root, name)
+    frames = {name: functools.partial(read_table, spark, root, name) for name in TABLE_NAMES}
+    stored = segments is None and _exists(spark, table_path(root, "segments"))
+    if segments is not None or not stored:
+        frames["segments"] = segments if segments is not None else default_segments(spark)
     return Tables(**frames)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillscope.sources.schemas import LOAD_ORDER, schemas
 
@@ -20,13 +21,19 @@ EXPORT_TIMESTAMPS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DAY_FIRST_TABLES = {"transactions", "analysis_date"}
 
 
-def _reader(spark: SparkSession, delimiter: str):
+def _reader(spark: SparkSession, table: str, delimiter: str):
+    """A reader of text files of ``table``.
+
+    Only text fields can hold line breaks.  Files of the other tables, receipts and
+    their lines among them, are cut at any line, so that many tasks read one file.
+    """
+    broken_lines = any(isinstance(field.dataType, StringType) for field in schemas()[table])
     return (
         spark.read.option("header", True)
         .option("sep", delimiter)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", broken_lines)
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -50,7 +57,7 @@ def read_delimited(
     does not convert fails the read as a whole.  ``datetime_format`` sets the
     pattern of TIMESTAMP_NTZ fields.
     """
-    reader = _reader(spark, delimiter).schema(schemas()[table])
+    reader = _reader(spark, table, delimiter).schema(schemas()[table])
     if datetime_format:
         reader = reader.option("timestampNTZFormat", datetime_format)
     return reader.csv(path)
@@ -104,7 +111,7 @@ def export_table(df: DataFrame, table: str, folder: str, delimiter: str = "\t")
 def read_exported(spark: SparkSession, table: str, folder: str, delimiter: str = "\t") -> DataFrame:
     """Read back a folder written by :func:`export_table`."""
     reader = (
-        _reader(spark, delimiter)
+        _reader(spark, table, delimiter)
         .schema(schemas()[table])
         .option("timestampNTZFormat", EXPORT_TIMESTAMPS)
         .option("nullValue", NULL_MARKER)
