@@ -201,10 +201,13 @@ def _segment_lookup(t: Tables, labels: DataFrame) -> DataFrame:
     )
 
 
-def customer_metrics(t: Tables, at: dt.datetime | None = None) -> DataFrame:
-    """Every per-customer metric and label, one row per customer of personal_information."""
+def customer_metrics(t: Tables, at: dt.datetime | None = None, activity: DataFrame | None = None) -> DataFrame:
+    """Every per-customer metric and label, one row per customer of personal_information.
+
+    ``activity`` is a stored :func:`customer_activity`; by default it is built and written.
+    """
     at = at or analysis_instant(t)
-    activity = materialize(customer_activity(t))
+    activity = activity if activity is not None else materialize(customer_activity(t))
     base = _with_frequency(_all_customers_activity(t, activity))
     base = base.withColumn("customer_inactive_period", _inactive(at))
     base = base.withColumn("customer_churn_rate", _churn_rate())
@@ -325,12 +328,22 @@ CUSTOMERS_COLUMNS = [
 ]
 
 
-def customers(t: Tables, at: dt.datetime | None = None, share_by: str = "timestamp") -> DataFrame:
-    """The customer report: one row per customer; metrics NULL without transactions."""
+def customers(
+    t: Tables,
+    at: dt.datetime | None = None,
+    share_by: str = "timestamp",
+    activity: DataFrame | None = None,
+    stores: DataFrame | None = None,
+) -> DataFrame:
+    """The customer report: one row per customer; metrics NULL without transactions.
+
+    ``activity`` and ``stores`` are stored results of :func:`customer_activity` and
+    :func:`primary_store`, to use in place of the transactions.
+    """
     at = at or analysis_instant(t)
-    metrics = customer_metrics(t, at)
+    metrics = customer_metrics(t, at, activity)
     labelled = _segment_lookup(t, metrics)
-    report = labelled.join(primary_store(t, by=share_by), "customer_id", "left")
+    report = labelled.join(stores if stores is not None else primary_store(t, by=share_by), "customer_id", "left")
     return report.select(
         "customer_id",
         F.col("average_check_exact").cast("double").alias("customer_average_check"),

@@ -42,17 +42,25 @@ class GroupInputs:
     once, on first use, so one report builds the wide line join once however many
     metrics it combines; purchase lines themselves are never written.  With
     ``write=False``, for a report that reads them only once, nothing is.
+    ``receipts`` and ``metrics`` are stored ones, to use instead of building them.
     """
 
-    def __init__(self, t: Tables, at: dt.datetime | None = None, write: bool = True):
+    def __init__(
+        self,
+        t: Tables,
+        at: dt.datetime | None = None,
+        write: bool = True,
+        receipts: DataFrame | None = None,
+        metrics: DataFrame | None = None,
+    ):
         self.t = t
         self.at = at or analysis_instant(t)
         self._keep = materialize if write else lambda df: df
-        self._metrics: DataFrame | None = None
+        self._receipts, self._metrics = receipts, metrics
 
     @functools.cached_property
     def receipts(self) -> DataFrame:
-        return self._keep(receipt_groups(self.t))
+        return self._receipts if self._receipts is not None else self._keep(receipt_groups(self.t))
 
     @property
     def history(self) -> DataFrame:
@@ -146,7 +154,7 @@ def group_stability(t: Tables, inputs: GroupInputs | None = None) -> DataFrame:
     )
 
 
-def _metrics_exact(t: Tables, g: GroupInputs) -> DataFrame:
+def exact_metrics(t: Tables, g: GroupInputs) -> DataFrame:
     """Group metrics plus the exact positive minimum discount and the weighted paid fraction (written once)."""
     if g._metrics is None:
         g._metrics = materialize(_metrics_plan(t, g))
@@ -207,7 +215,7 @@ def _metrics_plan(t: Tables, g: GroupInputs) -> DataFrame:
 def group_metrics(t: Tables, inputs: GroupInputs | None = None) -> DataFrame:
     """Affinity, churn, stability, discount share, minimum discount and mean paid fraction per pair."""
     g = _inputs(t, inputs)
-    return _metrics_exact(t, g).select(*METRIC_COLUMNS)
+    return exact_metrics(t, g).select(*METRIC_COLUMNS)
 
 
 def line_average_discount(t: Tables, inputs: GroupInputs | None = None) -> DataFrame:
@@ -270,7 +278,7 @@ def groups_report(
     with NULL metrics and margin 0.
     """
     g = _inputs(t, inputs)
-    m = _metrics_exact(t, g)
+    m = exact_metrics(t, g)
     margin = _margin(g, mode, interval, n, scope)
     report = m.join(margin, ["customer_id", "group_id"], "left").select(
         "customer_id",
@@ -300,7 +308,7 @@ def ranked_groups_exact(t: Tables, inputs: GroupInputs | None = None, margin: st
     discount); ``margin="profit"`` averages paid − cost.
     """
     g = _inputs(t, inputs)
-    m = _metrics_exact(t, g)
+    m = exact_metrics(t, g)
     h = g.history.where(F.col("group_id").isNotNull())
     if margin == "discount":
         value = F.col("summ_paid") - F.col("group_summ")

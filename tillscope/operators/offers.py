@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.materialize import materialize
 from tillscope.functions.money import step_up_5
 from tillscope.operators.customers import customer_transactions, primary_store
-from tillscope.operators.groups import GroupInputs, _inputs, _metrics_exact, ranked_groups_exact
+from tillscope.operators.groups import GroupInputs, _inputs, exact_metrics, ranked_groups_exact
 from tillscope.operators.history import lines_of_groups, receipt_lines
 from tillscope.sources.tables import Tables
 
@@ -192,7 +192,7 @@ def cross_sell_candidate_groups(
 ) -> DataFrame:
     """Pairs with churn below ``max_churn`` and stability above ``min_stability``; the first ``count_groups`` by group id descending."""
     g = _inputs(t, inputs)
-    m = _metrics_exact(t, g)
+    m = exact_metrics(t, g)
     pairs = m.where(
         (F.col("group_churn_rate") < F.lit(float(max_churn))) & (F.col("group_stability_index") > F.lit(float(min_stability)))
     ).select("customer_id", "group_id").distinct()
@@ -301,7 +301,7 @@ def cross_sell_primary_store(
     highest-margin SKU of each pair.
     """
     g = _inputs(t, inputs)
-    m = _metrics_exact(t, g)
+    m = exact_metrics(t, g)
     steady = m.where(
         (F.col("group_churn_rate") <= F.lit(float(max_churn))) & (F.col("group_stability_index") < F.lit(float(max_stability)))
     ).select("customer_id", "group_id", "group_affinity_index")

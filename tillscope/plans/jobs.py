@@ -22,6 +22,7 @@ from tillscope.operators import approx, baskets, campaigns, customers as C, grou
 from tillscope.operators import reports as R, validation as V
 from tillscope.plans import loading
 from tillscope.plans.appending import ReceiptStore, validated_append as _validated_append
+from tillscope.plans.published import PublishedReports
 from tillscope.plans.refresh import refresh_customers_report
 from tillscope.sources import storage, text
 from tillscope.sources.incoming import parse_incoming
@@ -392,9 +393,9 @@ def cross_sell_store_skus(spark: SparkSession, path: str) -> DataFrame:
     return O.cross_sell_store_skus(_tables(spark, path))
 
 
-def personal_offers(t: Tables) -> DataFrame:
+def personal_offers(t: Tables, inputs: G.GroupInputs | None = None) -> DataFrame:
     """The three standard offer calls as one table tagged by offer type."""
-    g = G.GroupInputs(t)
+    g = inputs if inputs is not None else G.GroupInputs(t)
     average = O.check_offer_by_recent(t, 2, OFFER_RECENT_ROWS, OFFER_FACTOR, **REWARD, inputs=g).select(
         F.lit("average_check").alias("offer_type"),
         "customer_id",
@@ -496,6 +497,14 @@ def customers_report_refresh(spark: SparkSession, path: str) -> DataFrame:
         return refresh_customers_report(incoming, t, receipt_store(spark, path), report_path)
 
 
+def refresh_published_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Append arriving receipt files, then bring the customer report, the group report and the offers up to date together."""
+    incoming = spark.read.parquet(table_path(path, "incoming_transactions"))
+    reports = PublishedReports(spark, storage.output_folder(spark, _tag(path), "published"), personal_offers, GROUPS_INTERVAL)
+    with scratch_scope(spark):
+        return reports.refresh(incoming, _tables(spark, path), receipt_store(spark, path))
+
+
 def group_pair_lift(spark: SparkSession, path: str) -> DataFrame:
     return baskets.group_pair_lift(_tables(spark, path))
 

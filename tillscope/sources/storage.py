@@ -69,12 +69,21 @@ def write_version(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def next_version(spark: SparkSession, path: str) -> str:
+    """The folder of a new version of ``path``, which counts once :func:`commit_version` marks it."""
+    taken = [int(n[2:]) for n in subfolders(spark, path) if n.startswith("v=") and n[2:].isdigit()]
+    return f"{path}/v={max(taken, default=0) + 1}"
+
+
+def commit_version(spark: SparkSession, folder: str) -> None:
+    marker, fs = _fs(spark, f"{folder}/_SUCCESS")
+    fs.create(marker, False).close()
+
+
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> str:
     """Write ``tables`` as subfolders of one new version of ``path``; its marker comes last. Returns the version's folder."""
-    taken = [int(n[2:]) for n in subfolders(spark, path) if n.startswith("v=") and n[2:].isdigit()]
-    target = f"{path}/v={max(taken, default=0) + 1}"
+    target = next_version(spark, path)
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{target}/{name}")
-    marker, fs = _fs(spark, f"{target}/_SUCCESS")
-    fs.create(marker, False).close()
+    commit_version(spark, target)
     return target
