@@ -65,30 +65,29 @@ def customer_value_forecast(
     """(customer_id, actual_spend, predicted_spend): what each customer spends in the last ``horizon_days``.
 
     Most customers buy nothing in a quarter, so the forecast has two parts: the
-    chance that the customer buys at all, and the spending of those who do, learned on a
-    log scale, where a few very large customers don't outweigh all others, and scaled so
-    that the training customers' forecasts add up to their spending.  Customers whose id is
-    divisible by ``held_out`` are never learned from, so they measure the forecast.
+    chance that the customer buys at all, and the spending of those who do.  The latter
+    is the mean of two models: one for amounts, which gets large customers right, and
+    one for their logarithm, which ranks the others well.  Both are learned without the thousandth of customers who spent most in the year before, such
+    as a card used for walk-in buyers, as their squared errors would outweigh all others.
+    Customers whose id is divisible by ``held_out`` are never learned from, so they
+    measure the forecast.
     """
     at = at or analysis_instant(t)
     rows = materialize(value_features(t, at - dt.timedelta(days=horizon_days), at))
     features = rows.columns[2:]
     spend = F.col("actual_spend").cast("double")
-    labelled = VectorAssembler(inputCols=features, outputCol="features").transform(
-        rows.withColumn("buys", (spend > 0).cast("int")).withColumn("log_spend", F.log1p(F.greatest(spend, F.lit(0.0))))
-    )
-    train = labelled.where(F.col("customer_id") % held_out != 0)
+    labelled = VectorAssembler(inputCols=features, outputCol="features").transform(rows.withColumn("buys", (spend > 0).cast("int")))
+    train = labelled.where(F.col("customer_id") % held_out != 0).withColumn("spend", F.greatest(spend, F.lit(0.0)))
     if train.select("buys").distinct().count() < 2:  # nothing to tell apart: expect the mean
-        mean = train.agg(F.coalesce(F.avg(spend), F.lit(0.0))).first()[0]
-        return rows.select("customer_id", "actual_spend", F.lit(max(float(mean), 0.0)).alias("predicted_spend"))
-    settings = {"featuresCol": "features", "maxIter": 40, "maxDepth": 4, "stepSize": 0.1, "subsamplingRate": 0.8, "seed": seed}
-    chance = GBTClassifier(labelCol="buys", **settings).fit(train)
-    amount = GBTRegressor(labelCol="log_spend", predictionCol="log_amount", **settings).fit(train.where("buys = 1"))
-    scored = amount.transform(chance.transform(labelled))
-    forecast = vector_to_array("probability")[1] * F.expm1(F.greatest("log_amount", F.lit(0.0)))
-    scored = scored.select("customer_id", "actual_spend", forecast.alias("forecast"))
-    # A mean of logs lies below the log of the mean; the hundredth with the largest forecasts does not set the scale.
-    usual = F.col("forecast") <= scored.approxQuantile("forecast", [0.99], 0.001)[0]
-    totals = scored.where((F.col("customer_id") % held_out != 0) & usual).agg(F.sum(spend), F.sum("forecast")).first()
-    scale = float(totals[0] or 0) / totals[1] if totals[1] else 1.0
-    return scored.select("customer_id", "actual_spend", (F.col("forecast") * F.lit(max(scale, 0.0))).alias("predicted_spend"))
+        mean = train.agg(F.coalesce(F.avg("spend"), F.lit(0.0))).first()[0]
+        return rows.select("customer_id", "actual_spend", F.lit(mean).alias("predicted_spend"))
+    usual = train.approxQuantile("spend_365", [0.999], 0.0001)[0]
+    buyers = train.where((F.col("buys") == 1) & (F.col("spend_365") <= usual)).withColumn("log_spend", F.log1p("spend"))
+    settings = {"featuresCol": "features", "maxIter": 40, "subsamplingRate": 0.7, "minInstancesPerNode": 5, "seed": seed}
+    chance = GBTClassifier(labelCol="buys", maxDepth=4, **settings).fit(train)
+    scored = chance.transform(labelled)
+    for label in ("spend", "log_spend"):
+        scored = GBTRegressor(labelCol=label, predictionCol=f"expected_{label}", maxDepth=3, **settings).fit(buyers).transform(scored)
+    amount = (F.greatest("expected_spend", F.lit(0.0)) + F.expm1(F.greatest("expected_log_spend", F.lit(0.0)))) / 2
+    expected = vector_to_array("probability")[1] * amount
+    return scored.select("customer_id", "actual_spend", expected.alias("predicted_spend"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.materialize import materialize, scratch_scope
-from tillscope.operators import approx, baskets, campaigns, customers as C, groups as G, history as H, models, offers as O
+from tillscope.operators import approx, baskets, campaigns, customers as C, demand, forecast, groups as G, history as H, models, offers as O
 from tillscope.operators import reports as R, validation as V
 from tillscope.plans import loading
 from tillscope.plans.appending import ReceiptStore, validated_append as _validated_append
@@ -535,5 +535,19 @@ def churn_classifier(spark: SparkSession, path: str) -> DataFrame:
     return models.churn_classifier(_tables(spark, path))
 
 
+def customer_value_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """What every customer is expected to spend in a quarter, beside what they did."""
+    return _kept(spark, path, "customer_value_forecast", lambda: forecast.customer_value_forecast(_tables(spark, path)))
+
+
+def repurchase_chance(spark: SparkSession, path: str) -> DataFrame:
+    """How likely each customer is to buy from each of their groups again within 30 days."""
+    return _kept(spark, path, "repurchase_chance", lambda: demand.repurchase_chance(_tables(spark, path)))
+
+
+def group_price_elasticity(spark: SparkSession, path: str) -> DataFrame:
+    return demand.group_price_elasticity(_tables(spark, path))
+
+
 def group_recommendation(spark: SparkSession, path: str) -> DataFrame:
     return models.group_recommendation(_tables(spark, path))
