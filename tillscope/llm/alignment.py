@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tillscope.llm.token_ids import white_space
 from tillscope.llm.words import HashIndex, distinct, gather, hash_ranges, mix, per_text, pieces, text_bytes
 
-_PIECE = 4 << 20
-_REMEMBERED = 400_000
+_PIECE = 2 << 20
+_REMEMBERED = 300_000
 #: Links whose totals every task holds; the totals of all others are joined.
 FREQUENT = 1 << 18
 _TALLIED = 1 << 20
@@ -55,9 +55,9 @@ def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Aligner:
-    """Alignments of segments; the first ``_REMEMBERED`` are kept.  ``show`` says whether to spell out their groups."""
+    """Alignments of segments; the first ``_REMEMBERED`` are kept."""
 
-    def __init__(self, byte_file: str, piece_file: str, show: bool):
+    def __init__(self, byte_file: str, piece_file: str):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
@@ -72,7 +72,7 @@ class _Aligner:
         spelled = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace(_SPACE, " ").encode() for i, p in enumerate(spelled)]
         self._spell_a, self._spell_b, self.width = _Spelling(plain), _Spelling(spelled), n
         self._most = max(len(names), n)
-        self._shown = np.array([f"{i}{mark}" for mark in ",|;" for i in range(self._most)], object) if show else None
+        self._shown = np.array([f"{i}{mark}" for mark in ",|;" for i in range(self._most)], object)
         self._known: dict[int, int] = {}
         #: One row a segment: whether it is lossless, tokens of A and of B, groups, links.
         self.counts = np.zeros((0, 5), np.int64)
@@ -121,15 +121,12 @@ class _Aligner:
         left, right = left[together], right[together]
 
         of_a, of_b = np.repeat(np.arange(len(plain)), size_a), np.repeat(np.arange(len(plain)), size_b)
-        if self._shown is None:
-            self.texts += [""] * len(plain)
-        else:
-            part = 2 * group + side  # first A's tokens of a group, then B's
-            shown = np.argsort(part, kind="stable")
-            closes = np.diff(part[shown], append=-1) != 0
-            tokens = self._shown[np.concatenate([a, b])[shown] + self._most * closes * (1 + side[shown])].tolist()
-            bounds = np.append(0, np.cumsum(size_a + size_b)).tolist()
-            self.texts += ["".join(tokens[lo:hi])[:-1] for lo, hi in pairwise(bounds)]
+        part = 2 * group + side  # first A's tokens of a group, then B's
+        shown = np.argsort(part, kind="stable")
+        closes = np.diff(part[shown], append=-1) != 0
+        tokens = self._shown[np.concatenate([a, b])[shown] + self._most * closes * (1 + side[shown])].tolist()
+        bounds = np.append(0, np.cumsum(size_a + size_b)).tolist()
+        self.texts += ["".join(tokens[lo:hi])[:-1] for lo, hi in pairwise(bounds)]
         groups = np.bincount(np.concatenate([of_a, of_b])[order[opens]], minlength=len(plain))
         counts = [whole, size_a, size_b, groups, np.bincount(of_a[left], minlength=len(plain))]
         self.counts = np.concatenate([self.counts, np.stack(counts, axis=1)])
@@ -149,8 +146,8 @@ class _Aligner:
 
 
 @lru_cache(maxsize=1)
-def _aligner(byte_file: str, piece_file: str, show: bool) -> _Aligner:
-    return _Aligner(byte_file, piece_file, show)
+def _aligner(byte_file: str, piece_file: str) -> _Aligner:
+    return _Aligner(byte_file, piece_file)
 
 
 def _segments(column: pa.Array, aligner: _Aligner) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -191,7 +188,7 @@ def count_links(docs: DataFrame, byte_file: str, piece_file: str, text: str = "t
         def packed() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(links), pa.array(sums), pa.array(links % aligner.width)], ["link", "n", "b"])
 
-        aligner = _aligner(byte_file, piece_file, False)
+        aligner = _aligner(byte_file, piece_file)
         links, sums = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in pieces(batches, "text", _PIECE):
             rows, which, first, whole = _segments(batch.column("text"), aligner)
@@ -242,7 +239,7 @@ def align(docs: DataFrame, links: DataFrame, byte_file: str, piece_file: str, do
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(links))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, (known, n, best) = _aligner(byte_file, piece_file, True), frequent.value
+        aligner, (known, n, best) = _aligner(byte_file, piece_file), frequent.value
         index = HashIndex(mix(known))
         for batch in pieces(batches, "text", _PIECE):
             rows, which, first, whole = _segments(batch.column("text"), aligner)
