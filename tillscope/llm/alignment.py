@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tillscope.llm.token_ids import white_space
 from tillscope.llm.words import HashIndex, distinct, gather, hash_ranges, mix, per_text, pieces, text_bytes
 
-_PIECE = 2 << 20
-_REMEMBERED = 300_000
+_PIECE = 3 << 20
+_REMEMBERED = 400_000
 #: Links whose totals every task holds; the totals of all others are joined.
 FREQUENT = 1 << 18
 _TALLIED = 1 << 20
@@ -137,6 +137,8 @@ class _Aligner:
         """Whether the tokens of each segment spell it."""
         data, upto = spelling.spell(ids).tobytes(), np.append(0, np.cumsum(spelling.sizes[ids]))
         bounds = upto[np.append(0, np.cumsum(sizes))].tolist()
+        if bounds[1:] == list(accumulate(map(len, segments))) and data == b"".join(segments):
+            return np.ones(len(segments), bool)
         return np.array([data[lo:hi] == segment for segment, (lo, hi) in zip(segments, pairwise(bounds), strict=True)], bool)
 
     def own_links(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
