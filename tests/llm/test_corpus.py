@@ -1,5 +1,6 @@
 """Corpus operators against plain versions, on small rows made up for these tests."""
 
+import hashlib
 import os
 import random
 import re
@@ -11,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillscope.llm import language, lm, token_ids
+from tillscope.llm import jobs, language, lm, token_ids
 from tillscope.llm.embeddings import close_vectors
 from tillscope.llm.licenses import rules, scan
 from tillscope.llm.mixing import mix_sources
@@ -133,6 +134,71 @@ def test_mix_meets_targets(docs, rows):
     assert sorted(map(str, mixed)) == sorted(map(str, mix_sources(docs).select("doc_id", "mix.*").collect()))
 
 
+def test_mix_takes_some_of_many_repeated_rows(spark):
+    repeated = [(1, "a b c d e f g h i j", "s")] * 200
+    others = [(i, " ".join(f"w{i}" for _ in range(25)), source) for i, source in enumerate(["s"] * 10 + ["t"] * 10 + [None] * 10, start=2)]
+    docs = spark.createDataFrame(repeated + others, "doc_id long, text string, source string").repartition(5)
+    for share in (0.3, 1.1, 1.5):
+        mixed = mix_sources(docs, share=share).select("doc_id", "mix.*").collect()
+        assert len(mixed) == 230
+        for name in ("s", "t", None):
+            own = [r for r in mixed if r["source"] == name]
+            assert abs(sum(r["size"] * r["copies"] for r in own) - own[0]["target"]) <= 25 / 2
+            assert max(r["copies"] for r in own) - min(r["copies"] for r in own) <= 1
+
+
+def _targets(sizes):
+    """Share 150% of all sizes by weight, then hand on what exceeds twice a source's size, until nothing does."""
+    names = sorted(sizes, key=lambda name: (name is None, name or ""))
+    weight = {name: (5, 2, 1)[i % 3] for i, name in enumerate(names)}
+    full, left = set(), 1.5 * sum(sizes.values())
+    while True:
+        free = sum(weight[n] for n in names if n not in full)
+        over = {n for n in names if n not in full and left * weight[n] / free > 2 * sizes[n]}
+        if not over:
+            return {n: 2.0 * sizes[n] if n in full else left * weight[n] / free for n in names}
+        full |= over
+        left -= sum(2 * sizes[n] for n in over)
+
+
+def test_source_mix_job_against_a_plain_version(spark, rows, tables):
+    found = jobs.source_mix(spark, tables).collect()
+    sizes = {}
+    for _, text, _, source, _ in rows:
+        sizes[source] = sizes.get(source, 0) + len(_split(text))
+    expected = _targets(sizes)
+    assert sorted((r["doc_id"] or -1, r["size"]) for r in found) == sorted((i or -1, len(_split(text))) for i, text, *_ in rows)
+    for r in found:
+        assert r["source_size"] == sizes[r["source"]] and r["target"] == pytest.approx(expected[r["source"]])
+        assert r["taken"] <= 2 * r["size"]
+
+
+def _words(text):
+    lowered = re.sub("[A-Z]", lambda m: m.group().lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
+def test_contamination_job_against_a_plain_version(spark, rows, tables):
+    items = [(str(r["item_id"]), _words(r["text"])) for r in spark.read.parquet(f"{tables}/benchmark.parquet").collect() if r["item_id"] is not None]
+    expected = []
+    for doc_id, text, *_ in rows:
+        own, hit, occurring = _words(text), set(), set()
+        for name, item in items:
+            size = min(10, len(item))
+            windows = {tuple(item[i : i + size]) for i in range(len(item) - size + 1)} if size else set()
+            for at in range(len(own) - size + 1 if size else 0):
+                if tuple(own[at : at + size]) in windows:
+                    hit |= set(range(at, at + size))
+                    occurring.add(name)
+        digest = hashlib.sha256(",".join(sorted(occurring)).encode()).hexdigest()
+        expected.append((doc_id or -1, len(own), len(hit), len(occurring), digest, bool(hit)))
+    # The item without an id can't be named in the digest, so documents that hold it are left out.
+    nameless = {i or -1 for i, text, *_ in rows if "w50 w51" in (text or "")}
+    found = [(r["doc_id"] or -1, *r[1:]) for r in jobs.benchmark_contamination(spark, tables).collect()]
+    assert sorted(r for r in found if r[0] not in nameless) == sorted(r for r in expected if r[0] not in nameless)
+    assert any(r[2] for r in expected if r[0] not in nameless)
+
+
 def test_language_of_unseen_texts(spark, docs):
     model = language.fit(docs)
     new = spark.createDataFrame([(1, "die straßen und das haus"), (2, "stones with rivers"), (3, "123 !"), (4, None), (5, "— …")], "doc_id long, text string")
@@ -245,12 +311,14 @@ def test_language_model_keeps_every_context(spark):
 
 
 def test_stages_keep_columns_and_survive_odd_and_empty_tables(spark, docs, tables):
-    for start in (docs.withColumn("text_hash", F.lit(1)).withColumn("score", F.lit("a")), docs.limit(0)):
+    clashing = ["text_hash", "score", "document_key", "row", "mix", "mix_plan", "mix_copy", "copies", "col", "id", "doc", "spans", "number", "part"]
+    for start in (docs.select("*", *[F.lit(name).alias(name) for name in clashing]), docs.limit(0)):
         kept = start
         for i, (_, stage) in enumerate(corpus_pipeline.STAGES):
             result = stage(spark, kept, tables)
             if i < len(corpus_pipeline.STAGES) - 1:
-                assert result.columns == start.columns
+                assert result.schema.simpleString() == start.schema.simpleString()
+                assert result.where(" or ".join(f"{name} != '{name}'" for name in start.columns[5:]) or "false").count() == 0
             kept = result.checkpoint()
         assert (kept.count() > 0) == (start.limit(1).count() > 0)
 

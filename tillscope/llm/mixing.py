@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 LEAST_QUALITY = 0.25
 _ROWS_PER_RANGE = 10_000
 _MOST_BROADCAST = 100_000
+#: Columns that :func:`mix_sources` makes on its way.
+_OWN = ("mix", "mix_plan", "mix_source", "part", "own", "of", "at", "offset", "number")
 
 
 def word_count(text: Column) -> Column:
@@ -27,7 +29,8 @@ def _keyed(docs: DataFrame, doc_id: str, text: str, source: str, seed: int) -> D
 
     The key is an exponential draw divided by the quality weight, so that
     ascending keys are a weighted sample without replacement.  The draw is a
-    hash of id and text: reruns agree, and repeated rows share their key.
+    hash of id and text, so reruns agree; repeated rows share their key and are
+    told apart only where a source's budget runs out among them.
     """
     size = word_count(F.col(text))
     draw = (F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.col(text), F.lit(seed)), 11) + 0.5) / float(1 << 53)
@@ -77,10 +80,12 @@ def _range(ranges: Column) -> Column:
 
 
 def _plan(keyed: DataFrame, **targets) -> DataFrame:
-    """One row per source: its target, epochs, and the range and key up to which documents are taken once more.
+    """One row per source: its target, its epochs, and how far its documents are taken once more.
 
-    Sizes are summed by ranges of the key, so that no source, however large, is
-    sorted in one task: only the range in which its budget runs out is.
+    That is the range and key at which the budget runs out, the number of rows
+    with this key, and how many of them are taken.  Sizes are summed by ranges of the
+    key, so that no source, however large, is sorted in one task: only the distinct
+    keys of the range in which its budget runs out are.
     """
     totals = keyed.groupBy("mix.source").agg(F.sum("mix.size").alias("source_size"), F.count(F.lit(1)).alias("n")).checkpoint()
     goals = source_targets(totals.select("source", "source_size"), **targets)
@@ -100,14 +105,32 @@ def _plan(keyed: DataFrame, **targets) -> DataFrame:
         .checkpoint()
     )
     inside = _join_sources(ranged, crossed).where("range = last_range")
-    reached = F.col("before") + F.sum("mix.size").over(Window.partitionBy("mix.source").orderBy("mix.key"))
-    cut = (
-        inside.withColumn("reached", reached)
-        .groupBy("mix.source", "last_range")
-        .agg(F.max(F.when(F.col("reached") - F.col("mix.size") / 2 < F.col("rest"), F.col("mix.key"))).alias("last_key"))
+    by_key = inside.groupBy("mix.source", "mix.key", "last_range", "before", "rest")
+    by_key = by_key.agg(F.sum("mix.size").alias("size"), F.count(F.lit(1)).alias("last_rows")).where("size > 0")
+    earlier = Window.partitionBy("source").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("rest") - F.col("before") - F.coalesce(F.sum("size").over(earlier), F.lit(0))
+    cut = by_key.withColumn("left", left).where("left > 0 and left <= size").select(
+        "source",
+        "last_range",
+        F.col("key").alias("last_key"),
+        "last_rows",
+        F.round(F.col("left") / F.col("size") * F.col("last_rows")).cast("long").alias("last_taken"),
     )
     with_cut = _join_sources(plan.withColumn("mix", F.struct("source")), cut, "left")
-    return with_cut.select("source", "source_size", "target", "epochs", "ranges", "last_range", "last_key").checkpoint()
+    return with_cut.select(
+        "source", "source_size", "target", "epochs", "ranges", "last_range", "last_key", "last_rows", "last_taken"
+    ).checkpoint()
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with a column ``number``, from 1 within each source, counted per partition and then over partitions."""
+    parts = rows.withColumn("part", F.spark_partition_id()).checkpoint()
+    counts = parts.groupBy("mix.source", "part").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(F.col("source").alias("of"), F.col("part").alias("at"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    own = F.row_number().over(Window.partitionBy("mix.source", "part").orderBy("mix.key"))
+    joined = parts.withColumn("own", own).join(offsets, (F.col("part") == F.col("at")) & F.col("mix.source").eqNullSafe(F.col("of")))
+    return joined.withColumn("number", F.col("own") + F.col("offset")).drop("part", "own", "of", "at", "offset")
 
 
 def mix_sources(
@@ -119,16 +142,25 @@ def mix_sources(
     ``targets`` are the arguments of :func:`source_targets`.  Each source gets as
     many whole epochs as fit in its target; for the rest its documents are
     taken once more in ascending order of their exponential keys, until their
-    summed sizes come nearest to the target.  A null source is a source, a null
-    text has size 0, and repeated rows (same id and text) are taken alike.  Input
-    columns named ``mix``, ``mix_plan`` or ``mix_source`` are dropped.
+    summed sizes come nearest to the target.  A null source is a source and a null
+    text has size 0.  Repeated rows (same id and text) count one by one, so the
+    mix may take some of them once more than others.  Input columns named like those that this
+    function makes (``_OWN``) are dropped; put rows into a struct to keep all of them.
     """
-    keyed = _keyed(docs.drop("mix", "mix_plan", "mix_source"), doc_id, text, source, seed)
+    keyed = _keyed(docs.drop(*_OWN), doc_id, text, source, seed)
     plan = _plan(keyed.select("mix").checkpoint(), **targets)
     packed = plan.select("source", F.struct(*[c for c in plan.columns if c != "source"]).alias("mix_plan"))
     joined = _join_sources(keyed, packed)
     p, at = F.col("mix_plan"), _range(F.col("mix_plan.ranges"))
-    again = (at < p["last_range"]) | ((at == p["last_range"]) & (F.col("mix.key") <= p["last_key"]))
-    copies = (p["epochs"] + F.coalesce(again, F.lit(False)).cast("int")).cast("int")
-    chosen = F.struct("mix.*", p["source_size"].alias("source_size"), p["target"].alias("target"), copies.alias("copies"))
-    return joined.withColumn("mix", chosen).drop("mix_plan")
+    last = F.coalesce((at == p["last_range"]) & (F.col("mix.key") == p["last_key"]), F.lit(False))
+    before = (at < p["last_range"]) | ((at == p["last_range"]) & (F.col("mix.key") < p["last_key"]))
+
+    def with_copies(rows: DataFrame, again: Column) -> DataFrame:
+        copies = (p["epochs"] + F.coalesce(again, F.lit(False)).cast("int")).cast("int")
+        chosen = F.struct("mix.*", p["source_size"].alias("source_size"), p["target"].alias("target"), copies.alias("copies"))
+        return rows.withColumn("mix", chosen).drop("mix_plan", "number")
+
+    if plan.where("last_taken > 0 and last_taken < last_rows").isEmpty():
+        return with_copies(joined, before | (last & (p["last_taken"] > 0)))
+    others = with_copies(joined.where(~last), before)
+    return others.unionByName(with_copies(_numbered(joined.where(last)), F.col("number") <= p["last_taken"]))
