@@ -36,26 +36,35 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     equal ids; of repeated rows one stays.
     """
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    keyed = docs.withColumn("document_key", key)
-    kept = near_duplicates(keyed, "document_key").select(F.col("component_id").alias("document_key")).distinct()
-    return keyed.join(kept, "document_key", "left_semi").dropDuplicates(["document_key"]).select(*docs.columns)
+    keyed = docs.select(key.alias("document_key"), F.struct("*").alias("row"))
+    kept = near_duplicates(keyed, "document_key", "row.text").select(F.col("component_id").alias("document_key")).distinct()
+    return keyed.join(kept, "document_key", "left_semi").dropDuplicates(["document_key"]).select("row.*")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Documents without a passage of a benchmark item."""
+    """Documents without a passage of a benchmark item.
+
+    Null and empty texts have no passage and stay; repeated rows are judged alike.
+    """
     benchmark = spark.read.parquet(f"{path}/benchmark.parquet")
     return find_overlaps(docs, benchmark, keep=docs.columns).where("size(spans) = 0").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them: not at all, once or twice."""
-    mixed = mix_sources(docs)
-    times = F.explode(F.array_repeat(F.lit(0), F.col("mix.copies")))
-    return mixed.select(*docs.columns, times.alias("mix_copy")).drop("mix_copy")
+    """Documents as often as the mix of sources takes them: not at all, once or twice.
+
+    Documents without a source are a source of their own.  Null and empty texts have
+    size 0 and go along with the rest of their source; repeated rows count one by one.
+    """
+    mixed = mix_sources(docs.select(F.struct("*").alias("row")), "row.doc_id", "row.text", "row.source")
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies")))).select("row.*")
 
 
 def write_ids(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Token-id files of all documents, read back: each document's place and checksum."""
+    """Token-id files of all documents, read back: each document's place and checksum.
+
+    A null or empty text has the closing id only; every row, repeated or not, is a document.
+    """
     return token_digest(docs)
 
 
