@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.materialize import materialize, scratch_scope
-from tillscope.operators import approx, baskets, campaigns, customers as C, demand, forecast, groups as G, history as H, models, offers as O
+from tillscope.operators import adoption, approx, baskets, budget, campaigns, customers as C, demand, forecast, groups as G, history as H, models, offers as O
 from tillscope.operators import reports as R, validation as V
 from tillscope.plans import loading
 from tillscope.plans.appending import ReceiptStore, validated_append as _validated_append
@@ -549,5 +549,16 @@ def group_price_elasticity(spark: SparkSession, path: str) -> DataFrame:
     return demand.group_price_elasticity(_tables(spark, path))
 
 
+def offers_within_budget(spark: SparkSession, path: str) -> DataFrame:
+    """At most one cross-sell offer per customer, for 2% of what offering everything would cost."""
+    return _kept(spark, path, "offers_within_budget", lambda: budget.campaign_within_budget(_tables(spark, path)))
+
+
+def group_adoption_sequences(spark: SparkSession, path: str) -> DataFrame:
+    """The orders of product groups that at least 2% of customers start to buy in."""
+    starts = adoption.group_starts(_tables(spark, path))
+    return _kept(spark, path, "group_adoption_sequences", lambda: adoption.adoption_sequences(starts))
+
+
 def group_recommendation(spark: SparkSession, path: str) -> DataFrame:
     return models.group_recommendation(_tables(spark, path))
