@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import corpus_pipeline
 import numpy as np
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tillscope.llm import jobs, language, lm, token_ids
 from tillscope.llm.embeddings import close_vectors
-from tillscope.llm.licenses import rules, scan
+from tillscope.llm.licenses import detect, rules, scan
 from tillscope.llm.mixing import mix_sources
 from tillscope.llm.overlap import find_overlaps
 from tillscope.llm.passages import SIMILAR, shared_passages, tune_bands
@@ -274,6 +275,66 @@ def test_licenses_by_full_name_or_acronym(spark):
     assert {r["doc_id"]: [d["label"] for d in r["detections"]] for r in found} == {i: [x] for i, x in enumerate(names.values())}
 
 
+_BSD = """Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ * 1. Redistributions of source code must retain the above copyright notice."""
+_ENDORSE = " may be used to endorse or promote products derived from this software without specific prior written permission."
+_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files, to deal in the Software without restriction, and to permit persons to whom the Software is furnished to do so"""
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+_GPL = "the GNU General Public License as published by the Free Software Foundation, either version {0} of the License, or (at your option) any later version."
+
+
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        (_BSD, "bsd-2-clause"),
+        (f"{_BSD} 3. Neither the name of the copyright holder nor the names of its contributors{_ENDORSE}", "bsd-3-clause"),
+        (f"{_BSD} All advertising materials mentioning features or use of this software must display this. The name{_ENDORSE}", "bsd-4-clause"),
+        (f"{_MIT}, subject to the following conditions:", "mit"),
+        (f"{_MIT}.", "mit-0"),
+        (f"{_MIT}, subject to this: Neither the names of the group, University of Illinois, nor others{_ENDORSE}", "ncsa"),
+        (f"{_MIT}, subject to this. The name of the X Consortium shall not be used in advertising", "x11"),
+        (f"{_ISC}, provided that the above copyright notice appears.", "isc"),
+        (f"{_ISC}.", "0bsd"),
+        (_GPL.format(3), "gpl-3.0-or-later"),
+        (_GPL.format(2), "gpl-2.0-or-later"),
+        (f"GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007 ... {_GPL.format(3)} See philosophy/why-not-lgpl.html", "gpl-3.0-only"),
+        ("Apache License\n  Version 2.0, January 2004", "apache-2.0"),
+        ("SPDX-License-Identifier: (MIT OR Apache-2.0)", "apache-2.0,mit"),
+        ("// SPDX-License-Identifier: GPL-2.0+", "gpl-2.0-or-later"),
+        ("SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note", "gpl-2.0-only"),
+        ("SPDX-License-Identifier: MIT.\nSee below", "mit"),
+        ("under GPLv3, not later", "gpl-3.0-only"),
+        ("LGPLv2.1+ applies", "lgpl-2.1-or-later"),
+        ("CC BY 4.0", "cc-by-4.0"),
+        ("CC-BY-SA 4.0", "cc-by-sa-4.0"),
+        ("a permit for the river house", ""),
+    ],
+)
+def test_license_texts_have_their_own_label_only(text, labels):
+    assert ",".join(sorted({label for _, _, label, _ in detect(text)})) == labels
+
+
+def test_many_notices_in_one_text_take_seconds():
+    text = f"{_BSD} See the MIT License. SPDX-License-Identifier: ISC\n" * 30_000
+    start = time.monotonic()
+    assert len(detect(text)) == 90_000 and time.monotonic() - start < 60
+
+
+def test_licenses_job_against_a_plain_version(spark, tmp_path):
+    texts = ["MIT license, MIT  License!", "the GNU general\nPublic license. apache License", "mit licenses", None, "", "general public mit license", "MIT\u00e9 license"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    phrases = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
+    for r in jobs.document_licenses(spark, str(tmp_path)).collect():
+        own = _words(texts[r["doc_id"]])
+        places = [(i, label) for i in range(len(own)) for words, label in phrases.items() if tuple(own[i : i + len(words)]) == words]
+        assert (r["n_words"], r["n_base"]) == (len(own), len(places))
+        assert (r["first_word"], r["last_word"]) == ((places[0][0], places[-1][0]) if places else (None, None))
+        assert r["base_labels"] == ",".join(sorted({label for _, label in places}))
+        assert set(r["base_labels"].split(",")) - {""} <= set(r["labels"].split(",")) and 0 <= r["score"] <= 1
+
+
 def test_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(30, 8))

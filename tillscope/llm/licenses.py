@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.license_rules import LICENSES
+from tillscope.llm.license_rules import LICENSES, SHORT_FORMS
 from tillscope.llm.words import LETTERS_DIGITS, pieces, word_hashes
 
 #: Phrases that name a family of licenses, and its label.
@@ -33,14 +35,21 @@ def _pattern(text: str) -> re.Pattern:
     return re.compile(rf"\b(?:{spaced})", re.IGNORECASE)
 
 
+def _lines(table: str) -> list[list[str]]:
+    return [[field.strip() for field in line.split(" | ")] for line in table.strip().splitlines()]
+
+
 @lru_cache(maxsize=1)
 def rules() -> list[Rule]:
-    """All signature rules in order of priority: SPDX tags first, then sentences, then names."""
-    rows = [[field.strip() for field in line.split(" | ")] for line in LICENSES.strip().splitlines()]
-    tags = [Rule(name.lower(), ("spdx",), _pattern(r"spdx-license-identifier:\s*" + re.escape(name) + r"(?![\w.+-])"), SPDX) for name, *_ in rows]
-    sentences = [Rule(name.lower(), tuple(keywords.split("/")), _pattern(text), SENTENCE) for name, _, _, keywords, text in rows]
-    names = [Rule(name.lower(), tuple(keywords.split("/")), _pattern(text + r"(?![\w])"), NAME) for name, keywords, text, _, _ in rows]
-    return tags + sentences + names
+    """All signature rules in order of priority: texts and notices first, then names, then short forms.
+
+    The texts of the GNU licenses end with a sample notice for "any later version", so they come before such notices.
+    """
+    rows = _lines(LICENSES)
+    texts = sorted(rows, key=lambda row: not row[0].endswith("-only"))
+    sentences = [Rule(name.lower(), tuple(keywords.split("/")), _pattern(text), SENTENCE) for name, _, _, keywords, text in texts]
+    names = [(name, keywords, text) for name, keywords, text, _, _ in rows] + _lines(SHORT_FORMS)
+    return sentences + [Rule(name.lower(), tuple(keywords.split("/")), _pattern(f"(?:{text})" + r"(?!\w)"), NAME) for name, keywords, text in names]
 
 
 @lru_cache(maxsize=1)
@@ -48,20 +57,54 @@ def _keywords() -> list[str]:
     return sorted({keyword for rule in rules() for keyword in rule.keywords})
 
 
+@lru_cache(maxsize=1)
+def _tag_labels() -> dict[str, str]:
+    """Labels by lower-case SPDX id; ids of the GNU licenses also in their old forms, with and without a plus."""
+    labels = {rule.label: rule.label for rule in rules()}
+    for label in list(labels):
+        for ending, old in (("-only", ""), ("-or-later", "+")):
+            if label.endswith(ending):
+                labels[label.removesuffix(ending) + old] = label
+    return labels
+
+
+_ID = r"\(*[\w.+-]+\)*"
+_TAG = re.compile(rf"spdx-license-identifier:\s*({_ID}(?:[ \t]+(?:and|or|with)[ \t]+{_ID})*)", re.IGNORECASE)
+
+
+def _tags(text: str) -> list[tuple[int, int, str, float]]:
+    """Every known license that an SPDX tag names, each with the interval of the whole tag."""
+    found = []
+    for tag in _TAG.finditer(text):
+        ids = (name.rstrip(".") for name in re.findall(r"[\w.+-]+", tag[1].lower()))
+        labels = {_tag_labels().get(name) or _tag_labels().get(name.rstrip("+")) for name in ids} - {None}
+        found += [(tag.start(), tag.end(), label, SPDX) for label in sorted(labels)]
+    return found
+
+
 def detect(text: str) -> list[tuple[int, int, str, float]]:
     """(start, end, label, score) of the detections in a text.
 
-    Rules are tried only where one of their keywords occurs, also inside a longer
-    word.  A detection is dropped if one of a rule with higher priority covers its
-    whole interval.
+    SPDX tags come first, then the rules in their order, each only where one of its
+    keywords occurs, also inside a longer word.  A detection is dropped if one of a rule
+    with higher priority covers its whole interval: among those that start no later,
+    the farthest end tells.
     """
     lowered = text.lower()
     present = {keyword for keyword in _keywords() if keyword in lowered}
-    found: list[tuple[int, int, str, float]] = []
+    found = _tags(text) if "spdx" in lowered else []
+    starts, reach = [x[0] for x in found], list(accumulate((x[1] for x in found), max))
     for rule in rules():
-        if not present.isdisjoint(rule.keywords):
-            own = [(m.start(), m.end(), rule.label, rule.score) for m in rule.pattern.finditer(text)]
-            found += [x for x in own if not any(s <= x[0] and x[1] <= e for s, e, *_ in found)]
+        if present.isdisjoint(rule.keywords):
+            continue
+        own = []
+        for m in rule.pattern.finditer(text):
+            before = bisect_right(starts, m.start())
+            if not before or reach[before - 1] < m.end():
+                own.append((m.start(), m.end(), rule.label, rule.score))
+        if own:
+            found = sorted(found + own)
+            starts, reach = [x[0] for x in found], list(accumulate((x[1] for x in found), max))
     return found
 
 
