@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 #: Quality weights stay between this and 1, which bounds how unevenly keys spread.
 LEAST_QUALITY = 0.25
-_ROWS_PER_RANGE = 10_000
 _MOST_BROADCAST = 100_000
 #: Columns that :func:`mix_sources` makes on its way.
 _OWN = ("mix", "mix_plan", "mix_source", "part", "own", "of", "at", "offset", "number")
@@ -92,7 +91,7 @@ def _plan(keyed: DataFrame, **targets) -> DataFrame:
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     rest = F.col("target") - F.col("epochs") * F.col("source_size")
     goals = goals.select(F.struct("source").alias("mix"), "source_size", "target", epochs.alias("epochs")).withColumn("rest", rest)
-    counts = totals.select("source", F.ceil(F.col("n") / _ROWS_PER_RANGE).alias("ranges"))
+    counts = totals.select("source", F.ceil(F.sqrt("n")).alias("ranges"))
     plan = _join_sources(goals, counts).select("mix.source", "source_size", "target", "epochs", "rest", "ranges").checkpoint()
 
     ranged = _join_sources(keyed, plan.select("source", "rest", "ranges")).withColumn("range", _range(F.col("ranges")))
