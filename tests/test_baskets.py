@@ -66,3 +66,15 @@ def test_frequent_sets_match_brute_force(spark):
                 want[combo] = n
     got = {tuple(r["group_ids"]): r["receipts"] for r in baskets.frequent_group_sets(t, min_support).collect()}
     assert got == want
+
+
+def test_pair_lift_of_a_large_catalogue(spark):
+    s, t = schemas(), small_shop(spark)
+    n = 3000
+    t = t.replace(
+        skus=spark.createDataFrame([(i, f"sku {i}", i) for i in range(n)], s["skus"]),
+        checks=spark.createDataFrame([(i // 2, i, *[Decimal(1)] * 4) for i in range(n)], s["checks"]),
+        transactions=spark.createDataFrame([(i, 11, Decimal(1), None, 1) for i in range(n // 2)], s["transactions"]),
+    )
+    got = baskets.group_pair_lift(t)
+    assert sorted(tuple(r)[:3] for r in got.collect()) == [(i, i + 1, 1) for i in range(0, n, 2)]

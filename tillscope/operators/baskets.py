@@ -1,9 +1,8 @@
 """Which product groups are bought together in one receipt.
 
-A receipt's groups are encoded as a bitmask over the (small, fixed) set of
-group ids.  Pair counts then come from one aggregate over (receipt, group)
-memberships that sums the bits of each receipt's mask, so no receipt ever
-expands into its pairs and the work is linear in the number of memberships.
+Receipts that hold the same groups are counted as one basket first.  Pairs are
+then counted per distinct basket, so the work follows the pairs that were bought
+together, not all pairs of the catalogue, however many groups it has.
 """
 
 from __future__ import annotations
@@ -12,64 +11,34 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.materialize import materialize
 from tillscope.sources.tables import Tables
 
-WORD_BITS = 62
 
-
-def receipt_groups(t: Tables) -> DataFrame:
-    """Distinct (transaction_id, group_id) of existing receipts, groups from the catalogue."""
-    lines = t.checks.select("transaction_id", "sku_id").join(t.transactions.select("transaction_id"), "transaction_id", "left_semi")
-    return lines.join(t.skus.select("sku_id", "group_id"), "sku_id").select("transaction_id", "group_id").distinct()
-
-
-def _group_index(t: Tables) -> list[int]:
-    """The distinct group ids of the catalogue, ascending (a small dimension)."""
-    return [r[0] for r in t.skus.select("group_id").distinct().orderBy("group_id").collect()]
+def receipt_baskets(t: Tables) -> DataFrame:
+    """(transaction_id, items): the distinct groups of each existing receipt that has any, ascending."""
+    groups = t.checks.select("transaction_id", "sku_id").join(t.skus.select("sku_id", "group_id"), "sku_id")
+    held = groups.where(F.col("group_id").isNotNull()).join(t.transactions.select("transaction_id"), "transaction_id", "left_semi")
+    return held.groupBy("transaction_id").agg(F.array_sort(F.collect_set("group_id")).alias("items"))
 
 
 def group_pair_lift(t: Tables) -> DataFrame:
     """Support, confidence both ways and lift of every pair of groups bought together."""
-    members = receipt_groups(t)
-    groups = _group_index(t)
-    spark = t.spark
-    index = spark.createDataFrame([(g, i) for i, g in enumerate(groups)], "group_id long, __i int")
-    members = members.join(F.broadcast(index), "group_id")
-    words = max(1, -(-len(groups) // WORD_BITS))
-    masks = members.groupBy("transaction_id").agg(
-        *[
-            F.bit_or(
-                F.when(F.floor(F.col("__i") / WORD_BITS) == w, F.expr(f"shiftleft(1L, __i % {WORD_BITS})"))
-                .otherwise(F.lit(0).cast("long"))
-            ).alias(f"__m{w}")
-            for w in range(words)
-        ]
-    )
-    total = masks.select(F.count(F.lit(1))).scalar()
-    with_mask = members.join(masks, "transaction_id")
-
-    def bit(i: int) -> F.Column:
-        return F.shiftright(F.col(f"__m{i // WORD_BITS}"), i % WORD_BITS).bitwiseAND(F.lit(1))
-
-    per_group = with_mask.groupBy("group_id", "__i").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(bit(j)).alias(f"__c{j}") for j in range(len(groups))],
-    )
-    pairs = per_group.select(
-        F.col("group_id").alias("group_id_1"),
-        F.col("__i").alias("__i1"),
-        F.col("n").alias("n_1"),
-        F.explode(
-            F.array(*[F.struct(F.lit(j).alias("i2"), F.col(f"__c{j}").alias("together")) for j in range(len(groups))])
-        ).alias("__p"),
-    ).where((F.col("__p.i2") > F.col("__i1")) & (F.col("__p.together") > 0))
-    second = per_group.select(F.col("__i").alias("__i2"), F.col("group_id").alias("group_id_2"), F.col("n").alias("n_2"))
-    joined = pairs.join(F.broadcast(second), pairs["__p.i2"] == second["__i2"])
-    together = F.col("__p.together").cast("long")
-    return joined.select(
+    baskets = materialize(receipt_baskets(t).groupBy("items").agg(F.count(F.lit(1)).alias("receipts")))
+    total = baskets.select(F.sum("receipts")).scalar()
+    first = baskets.select("items", "receipts", F.posexplode("items").alias("__at", "group_id_1"))
+    later = F.slice("items", F.col("__at") + 2, F.size("items"))
+    pairs = first.select("receipts", "group_id_1", F.explode(later).alias("group_id_2"))
+    pairs = pairs.groupBy("group_id_1", "group_id_2").agg(F.sum("receipts").alias("together"))
+
+    def holding(side: int) -> DataFrame:
+        return first.groupBy(F.col("group_id_1").alias(f"group_id_{side}")).agg(F.sum("receipts").alias(f"n_{side}"))
+
+    together = F.col("together")
+    return pairs.join(holding(1), "group_id_1").join(holding(2), "group_id_2").select(
         "group_id_1",
         "group_id_2",
-        together.alias("together"),
+        "together",
         (together / total).alias("support"),
         (together / F.col("n_1")).alias("confidence_1_to_2"),
         (together / F.col("n_2")).alias("confidence_2_to_1"),
@@ -79,7 +48,7 @@ def group_pair_lift(t: Tables) -> DataFrame:
 
 def frequent_group_sets(t: Tables, min_support: float = 0.01) -> DataFrame:
     """Every set of groups held together by at least ``min_support`` of the receipts (FP-growth)."""
-    baskets = receipt_groups(t).groupBy("transaction_id").agg(F.array_sort(F.collect_set("group_id")).alias("items"))
+    baskets = receipt_baskets(t)
     total = baskets.select(F.count(F.lit(1))).scalar()
     # Mine slightly below the threshold, then apply the exact threshold.
     model = FPGrowth(itemsCol="items", minSupport=max(min_support * (1 - 1e-9), 0.0), minConfidence=1.0).fit(baskets)
