@@ -1,9 +1,12 @@
 import math
+from decimal import Decimal
 
 import numpy as np
 import pytest
 
+from tests.small_shop import small_shop
 from tillscope.operators import models
+from tillscope.sources.schemas import schemas
 from tillscope.sources.tables import load_tables
 
 
@@ -55,3 +58,18 @@ def test_recommendations_are_unbought_groups(tables):
     assert recs.join(bought, ["customer_id", "group_id"]).count() == 0
     assert recs.groupBy("customer_id").count().where("count > 3").count() == 0
     assert recs.count() > 0
+
+
+def test_recommendations_in_a_large_catalogue(spark):
+    s, t = schemas(), small_shop(spark)
+    n = 3000
+    # Made-up purchases: customer 1 buys all groups but the last, customer 2 only group 0.
+    lines = [(101, i) for i in range(n - 1)] + [(201, 0), (201, 0)]
+    t = t.replace(
+        skus=spark.createDataFrame([(i, f"sku {i}", i) for i in range(n)], s["skus"]),
+        checks=spark.createDataFrame([(*line, *[Decimal(1)] * 4) for line in lines], s["checks"]),
+    )
+    got = {(r["customer_id"], r["group_id"], r["rank"]): r["score"] for r in models.group_recommendation(t).collect()}
+    # Group 0 has the weights log 2 and log 3, every other group log 2 of customer 1.
+    similarity = math.log(2) / math.hypot(math.log(2), math.log(3))
+    assert got == {(2, g, g): pytest.approx(similarity * math.log(3)) for g in (1, 2, 3)}

@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.functions.materialize import materialize
 from tillscope.functions.time import days_between
 from tillscope.operators import customers as C
 from tillscope.operators.customers import owned_cards
@@ -176,50 +177,36 @@ def group_recommendation(t: Tables, top_n: int = 3) -> DataFrame:
     Item-based collaborative filtering.  Each customer weighs each bought group
     by ``log(1 + lines)``; groups are compared by the cosine of their customer
     weight vectors; a customer's score for an unbought group is the
-    similarity-weighted sum of their weights.  The group × group products come
-    from one aggregate over (customer, group) rows, each joined to its
-    customer's weight row, so the work is linear in (customer, group) pairs
-    times the (small) number of groups.
+    similarity-weighted sum of their weights.  Only pairs of groups that some
+    customer bought are ever formed, so the work follows what customers buy, not
+    the size of the catalogue.
     """
     lines = (
         t.checks.select("transaction_id", "sku_id")
         .join(t.transactions.select("transaction_id", "customer_card_id"), "transaction_id")
         .join(owned_cards(t), "customer_card_id")
         .join(t.skus.select("sku_id", "group_id"), "sku_id")
+        .where(F.col("group_id").isNotNull())
     )
     weights = lines.groupBy("customer_id", "group_id").agg(F.log1p(F.count(F.lit(1)).cast("double")).alias("w"))
-    groups = [r[0] for r in weights.select("group_id").distinct().orderBy("group_id").collect()]
-    idx = t.spark.createDataFrame([(g, i) for i, g in enumerate(groups)], "group_id long, __i int")
-    indexed = weights.join(F.broadcast(idx), "group_id")
-    wide = indexed.groupBy("customer_id").agg(
-        *[F.sum(F.when(F.col("__i") == i, F.col("w")).otherwise(F.lit(0.0))).alias(f"__w{i}") for i in range(len(groups))]
-    )
-    products = indexed.join(wide, "customer_id").groupBy("group_id", "__i").agg(
-        *[F.sum(F.col("w") * F.col(f"__w{j}")).alias(f"__s{j}") for j in range(len(groups))]
-    )
-    cells = products.select(
-        F.col("group_id").alias("__h"),
-        F.col("__i").alias("__hi"),
-        F.explode(F.array(*[F.struct(F.lit(j).alias("gi"), F.col(f"__s{j}").alias("s")) for j in range(len(groups))])).alias("__c"),
-    )
-    diag = products.select(
-        F.col("__i").alias("__di"),
-        F.sqrt(F.element_at(F.array(*[F.col(f"__s{j}") for j in range(len(groups))]), F.col("__i") + 1)).alias("__norm"),
-    )
-    sim = (
-        cells.join(F.broadcast(diag.withColumnRenamed("__di", "__hi").withColumnRenamed("__norm", "__nh")), "__hi")
-        .join(F.broadcast(diag.select(F.col("__di").alias("__gi"), F.col("__norm").alias("__ng"))), F.col("__c.gi") == F.col("__gi"))
-        .join(F.broadcast(idx.select(F.col("__i").alias("__gi2"), F.col("group_id").alias("__g"))), F.col("__gi") == F.col("__gi2"))
-        .select("__h", "__g", F.try_divide(F.col("__c.s"), F.col("__nh") * F.col("__ng")).alias("__sim"))
-        .where(F.col("__h") != F.col("__g"))
+    bought = materialize(weights.groupBy("customer_id").agg(F.collect_list(F.struct("group_id", "w")).alias("groups")))
+    pairs = bought.select("groups", F.inline("groups").alias("__h", "__w")).select("__h", "__w", F.inline("groups"))
+    products = materialize(pairs.groupBy("__h", "group_id").agg(F.sum(F.col("__w") * F.col("w")).alias("__s")))
+    norms = products.where(F.col("__h") == F.col("group_id")).select("group_id", F.sqrt("__s").alias("__norm"))
+    sim = products.join(norms, "group_id").join(norms.toDF("__h", "__norm_h"), "__h").select(
+        "__h", "group_id", (F.col("__s") / (F.col("__norm_h") * F.col("__norm"))).alias("__sim")
     )
+    # A short row per customer becomes many scores, so customers are dealt to many tasks first
+    # and stay there: only the similarities of groups with common customers are broadcast.
+    parts = 4 * int(t.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    weights = bought.repartition(parts, "customer_id").select("customer_id", F.inline("groups").alias("__h", "w"))
+    own = F.col("__h") == F.col("group_id")
     scores = (
-        weights.withColumnRenamed("group_id", "__h")
-        .join(sim, "__h")
-        .groupBy("customer_id", F.col("__g").alias("group_id"))
-        .agg(F.sum(F.col("__sim") * F.col("w")).alias("score"))
-        .join(weights.select("customer_id", "group_id"), ["customer_id", "group_id"], "left_anti")
-        .where(F.col("score") > 0)
+        weights.join(F.broadcast(sim), "__h")
+        .groupBy("customer_id", "group_id")
+        .agg(F.sum(F.when(~own, F.col("__sim") * F.col("w"))).alias("score"), F.bool_or(own).alias("__bought"))
+        .where(~F.col("__bought") & (F.col("score") > 0))
+        .drop("__bought")
     )
     w = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("group_id").asc())
     return scores.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= top_n)
