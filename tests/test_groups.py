@@ -81,3 +81,14 @@ def test_minimum_discount_skips_zero_but_keeps_negative(spark):
     got = {(r[0], r[1]): r[2] for r in H.minimum_discount(t).collect()}
     assert got[(1, 1)] == pytest.approx(-0.1)
     assert got[(1, 1)] is not None
+
+
+def test_metrics_sum_lines_where_they_meet_their_receipt(shop, monkeypatch):
+    """Metrics look up no prices, and give what the priced values of receipts give."""
+    priced = H.receipt_groups(shop)
+    plain = priced.drop("group_cost")
+    key = lambda r: tuple((x is not None, x) for x in r)
+    monkeypatch.setattr(H, "store_price", lambda t: pytest.fail("prices looked up"))
+    got = H.receipt_groups(shop, costs=False).select(*plain.columns)
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, plain.collect()), key=key)
+    assert G.group_metrics(shop).count() == 5

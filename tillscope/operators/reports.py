@@ -133,7 +133,7 @@ def customer_profile(t: Tables, at: dt.datetime | None = None) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("transaction_count"))
     )
-    g = GroupInputs(t, at)
+    g = GroupInputs(t, at, costs=False)
     groups = group_metrics(t, g).groupBy("customer_id").agg(F.count(F.lit(1)).alias("group_count"))
     top = ranked_groups(t, g).where(F.col("rank") == 1).select("customer_id", F.col("group_id").alias("top_group_id"))
     names = t.sku_groups.select(F.col("group_id").alias("top_group_id"), F.col("group_name").alias("top_group_name"))
