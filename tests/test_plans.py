@@ -3,7 +3,7 @@
 import pytest
 
 from tests.small_shop import small_shop
-from tillscope.operators import customers as C, groups as G, offers as O
+from tillscope.operators import customers as C, groups as G, history as H, offers as O
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -44,3 +44,8 @@ def test_scans_read_only_needed_columns(spark, sf001):
     t = load_tables(spark, sf001)
     plan = _plan(C.average_check(t))
     assert "ReadSchema: struct<transaction_id:bigint,customer_card_id:bigint,transaction_summ:decimal(18,13)>" in plan
+
+
+
+def test_ranking_reads_only_the_metrics(shop):
+    assert "Join" not in _plan(G.ranked_groups(shop, inputs=G.GroupInputs(shop, costs=False)))
