@@ -46,6 +46,9 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<transaction_id:bigint,customer_card_id:bigint,transaction_summ:decimal(18,13)>" in plan
 
 
+def test_lines_are_summed_where_they_meet_their_receipt(shop):
+    assert "REPARTITION_BY_COL" not in _plan(H.purchase_history(shop))
+
 
 def test_ranking_reads_only_the_metrics(shop):
     assert "Join" not in _plan(G.ranked_groups(shop, inputs=G.GroupInputs(shop, costs=False)))
