@@ -92,3 +92,8 @@ def test_metrics_sum_lines_where_they_meet_their_receipt(shop, monkeypatch):
     got = H.receipt_groups(shop, costs=False).select(*plain.columns)
     assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, plain.collect()), key=key)
     assert G.group_metrics(shop).count() == 5
+
+
+def test_newest_rows_get_their_costs_where_inputs_hold_none(shop, inputs):
+    few = G.groups_report(shop, mode=2, n=5, inputs=G.GroupInputs(shop, costs=False))
+    assert _rounded(few, *G.REPORT_COLUMNS) == _rounded(G.groups_report(shop, mode=2, n=5, inputs=inputs), *G.REPORT_COLUMNS)
