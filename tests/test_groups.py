@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from tests.small_shop import approx, rows, small_shop
+from tillscope.functions.materialize import scratch_scope
 from tillscope.operators import groups as G, history as H
 
 
@@ -97,3 +98,19 @@ def test_metrics_sum_lines_where_they_meet_their_receipt(shop, monkeypatch):
 def test_newest_rows_get_their_costs_where_inputs_hold_none(shop, inputs):
     few = G.groups_report(shop, mode=2, n=5, inputs=G.GroupInputs(shop, costs=False))
     assert _rounded(few, *G.REPORT_COLUMNS) == _rounded(G.groups_report(shop, mode=2, n=5, inputs=inputs), *G.REPORT_COLUMNS)
+
+
+def test_small_price_lists_are_sent_to_the_lines(shop, monkeypatch):
+    """Then lines are not dealt out by store and SKU; a long price list gives the same costs."""
+    key = lambda r: tuple((x is not None, x) for x in r)
+    sent = H.receipt_groups(shop)
+    assert "BroadcastHashJoin [transaction_store_id" in sent._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(H, "SMALL_PRICE_LIST", 0)
+    dealt = H.receipt_groups(shop)
+    assert sorted(map(tuple, sent.collect()), key=key) == sorted(map(tuple, dealt.collect()), key=key)
+
+
+def test_single_reports_write_receipts_but_no_metrics(spark, shop):
+    with scratch_scope(spark) as written:
+        assert G.groups_report(shop, mode=2, n=5, scope="customer").count() == 7
+        assert len(written) == 1
