@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tests.small_shop import small_shop
+from tillscope.functions.materialize import scratch_scope
 from tillscope.operators.budget import campaign_within_budget, offer_candidates, offers_within_budget
 from tillscope.sources.tables import load_tables
 
@@ -51,3 +52,9 @@ def test_stored_shop_spends_its_budget(spark, sf001):
     spent = sum(o["discount_cost"] for o in offers)
     assert budget - dearest <= spent <= budget + 1e-9
     assert offers[0]["profit"] == pytest.approx(float(candidates[offers[0]["customer_id"], offers[0]["sku_id"]]["profit"]))
+
+
+def test_candidates_need_no_written_receipts_or_metrics(spark):
+    with scratch_scope(spark) as written:
+        offer_candidates(small_shop(spark)).collect()
+        assert len(written) == 1  # the primary stores

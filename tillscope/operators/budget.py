@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.materialize import materialize
 from tillscope.operators.customers import primary_store
 from tillscope.operators.groups import GroupInputs, _inputs, exact_metrics
-from tillscope.operators.offers import cross_sell_store_skus
+from tillscope.operators.history import customer_receipts, sent_prices
 from tillscope.sources.tables import Tables
 
 #: Depth of every offer, as a share of the retail price.
@@ -25,13 +25,19 @@ def offer_candidates(t: Tables, max_churn: float = 3, inputs: GroupInputs | None
     These are SKUs that the customer bought there, of groups whose churn rate is at most
     ``max_churn``, if both the discount on one piece and the profit left after it are above 0.
     """
-    churn = exact_metrics(t, _inputs(t, inputs)).where(F.col("group_churn_rate") <= F.lit(float(max_churn)))
-    stores = primary_store(t).select("customer_id", F.col("customer_primary_store").alias("transaction_store_id"))
-    skus = cross_sell_store_skus(t).join(stores, ["customer_id", "transaction_store_id"])
-    skus = skus.join(churn.select("customer_id", "group_id"), ["customer_id", "group_id"], "left_semi")
+    # Written receipts would be read just once: of all metrics, only the churn rate is needed.
+    churn = exact_metrics(t, _inputs(t, inputs, write=False)).where(F.col("group_churn_rate") <= F.lit(float(max_churn)))
+    stores = materialize(primary_store(t).select("customer_id", F.col("customer_primary_store").alias("transaction_store_id")))
+    there = customer_receipts(t).join(stores, ["customer_id", "transaction_store_id"], "left_semi")
+    lines = t.checks.select("transaction_id", "sku_id").join(there, "transaction_id")
+    bought = lines.select("customer_id", "transaction_store_id", "sku_id").distinct().join(t.skus.select("sku_id", "group_id"), "sku_id")
+    skus = bought.join(churn.select("customer_id", "group_id").distinct(), ["customer_id", "group_id"], "left_semi")
+    # Prices come last, so that they are not moved with SKUs that are no candidates.
+    skus = skus.join(stores, ["customer_id", "transaction_store_id"]).join(sent_prices(t), ["transaction_store_id", "sku_id"])
     cost = (F.col("sku_retail_price") * F.lit(DEPTH)).cast(_COST)
-    priced = skus.select("customer_id", "sku_id", "margin", cost.alias("discount_cost"))
-    priced = priced.withColumn("profit", (F.col("margin") - F.col("discount_cost")).cast(_COST)).drop("margin")
+    priced = skus.select("customer_id", "sku_id", "sku_retail_price", "sku_purchase_price", cost.alias("discount_cost"))
+    margin = F.col("sku_retail_price") - F.col("sku_purchase_price")
+    priced = priced.select("customer_id", "sku_id", "discount_cost", (margin - F.col("discount_cost")).cast(_COST).alias("profit"))
     return priced.where("discount_cost > 0 and profit > 0")
 
 
