@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillscope.functions.materialize import brief_shuffles
 from tillscope.llm import jobs, language, lm, token_ids
 from tillscope.llm.embeddings import close_vectors
 from tillscope.llm.licenses import detect, rules, scan
@@ -21,6 +22,8 @@ from tillscope.llm.overlap import find_overlaps
 from tillscope.llm.passages import SIMILAR, shared_passages, tune_bands
 from tillscope.llm.simhash import close_fingerprints, near_duplicates
 from tillscope.llm.token_counts import count_tokens
+from tillscope.sources import storage
+from tillscope.sources.tables import shared_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 ODD = ["", None, " ", "One", "it's  <|endoftext|> ok", "é  b \nc", "日本 語　x", "aaaaaaa aaa", "x\ty\r\n", "the the the the"]
@@ -213,6 +216,23 @@ def test_shared_passage_is_found_and_removed_once(docs, rows):
     assert found[41]["n_removed"] >= 20 and found[5]["n_shared"] == 0
 
 
+def test_shared_passages_leave_no_paragraphs_on_disk(spark, docs):
+    folder = f"{shared_folder(spark)}/tillscope-materialized"
+    before = set(storage.subfolders(spark, folder))
+    found = shared_passages(docs)
+    assert set(storage.subfolders(spark, folder)) == before
+    assert found.where("n_removed > 0").count() > 0  # the result needs none of them
+
+
+def test_shuffles_are_brief_only_inside_the_block(spark):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    with pytest.raises(KeyError), brief_shuffles(spark):
+        assert spark.conf.get(name) == "true"
+        raise KeyError
+    assert spark.conf.get(name) == before
+
+
 @pytest.mark.parametrize("length", [51, 60, 130])
 def test_whole_shared_passage_is_removed(spark, length):
     own = [" ".join(f"{name}{i}" for i in range(90)) for name in "abcd"]
